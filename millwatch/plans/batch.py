@@ -18,8 +18,10 @@ from millwatch.operators import delivery, dimension, ingest, kpis, quality, sens
 from millwatch.operators.state import sensor_state as state_of
 from millwatch.operators.upsert import upsert, upsert_newer
 from millwatch.operators.windows import window_stats
-from millwatch.schemas import STATE_COLUMNS, WINDOW_COLUMNS, WINDOW_KEYS
+from millwatch.schemas import CLEAN_SCHEMA, STATE_COLUMNS, WINDOW_COLUMNS, WINDOW_KEYS
+from millwatch.sinks import lake
 from millwatch.sources.tables import read_input
+from millwatch.workspace import job_folder
 
 
 def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,6 +85,40 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ops.clean_readings(readings(spark, data_dir), sensors)
 
 
+def write_clean_table(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Write the clean readings as version 1 of a table partitioned by event date."""
+    return lake.commit_version(clean(spark, data_dir), root, ("event_date",))
+
+
+def machine_readings_on_day(
+    spark: SparkSession, data_dir: str, machine_id: str = "m-0000001", day: dt.date = dt.date(2026, 3, 3)
+) -> DataFrame:
+    """All clean readings of one machine on one event date.
+
+    The clean table is stored partitioned by event date, so the date filter becomes a
+    partition filter: the scan lists and reads that one date's files only.
+    """
+    root = job_folder(spark, "clean_readings")
+    write_clean_table(spark, data_dir, root)
+    table = lake.read_current(spark, root, CLEAN_SCHEMA)
+    on_day = table.where((F.col("event_date") == F.lit(day)) & (F.col("machine_id") == F.lit(machine_id)))
+    return on_day.select(
+        "event_id", "sensor_id", "machine_id", "site_id", "measure_type", "value", "unit", "event_ts", "event_date", "is_anomaly"
+    )
+
+
+def compact_clean_readings(spark: SparkSession, data_dir: str, rows_per_file: int = 2_000_000) -> DataFrame:
+    """The clean table after compaction into fewer, larger files per event date.
+
+    The table is first written as the clean stage writes it (one file per write task and
+    date); compaction then commits a rewritten version, which readers switch to.
+    """
+    root = job_folder(spark, "clean_readings")
+    write_clean_table(spark, data_dir, root)
+    lake.compact(spark, root, CLEAN_SCHEMA, rows_per_file)
+    return lake.read_current(spark, root, CLEAN_SCHEMA)
+
+
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.anomaly_summary(clean(spark, data_dir))
 
