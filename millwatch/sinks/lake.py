@@ -48,7 +48,9 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
 
-def commit_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+def commit_version(
+    df: DataFrame, root: str, partition_by: tuple[str, ...] = (), max_records_per_file: int | None = None
+) -> str:
     """Write `df` as the next version of a versioned table, then record the commit.
 
     A rerun after a failure overwrites the unfinished folder of the same version number, so
@@ -57,7 +59,10 @@ def commit_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     spark = df.sparkSession
     version = (committed_version(spark, root) or 0) + 1
     path = version_path(root, version)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = df.write.mode("overwrite").partitionBy(*partition_by)
+    if max_records_per_file is not None:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.parquet(path)
     spark.createDataFrame([(version, path)], "version long, path string").coalesce(1).write.mode("append").parquet(
         f"{root}/{COMMITS}"
     )
@@ -81,11 +86,11 @@ def file_counts(spark: SparkSession, path: str, partition_col: str = "event_date
 def rows_per_file_plan(
     df: DataFrame, partition_col: str, rows_per_file: int
 ) -> DataFrame:
-    """Spread each partition's rows over ceil(rows / rows_per_file) write tasks.
+    """Spread each partition's rows over ceil(rows / rows_per_file) hash buckets.
 
     The per-partition counts form one row per partition value (a handful of dates), so the
-    lookup is broadcast; the rows are then hashed on a stable column set into their bucket,
-    and each (partition, bucket) pair becomes one output file.
+    lookup is broadcast; the rows are then hashed on all their columns into a bucket, so a
+    large date is written by many tasks in parallel rather than by one.
     """
     counts = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
     buckets = counts.select(
@@ -105,8 +110,9 @@ def compact(spark: SparkSession, root: str, schema: StructType, rows_per_file: i
     """Rewrite the current version of a partitioned table into fewer, larger files.
 
     The rows are not changed; the result is committed as a new version, so readers switch
-    to it at once and the old files stay intact for readers already running.
+    to it at once and the old files stay intact for readers already running. The writer
+    caps each file at `rows_per_file` rows, even where adaptive execution merges buckets.
     """
     current = read_current(spark, root, schema)
     laid_out = rows_per_file_plan(current, partition_col, rows_per_file)
-    return commit_version(laid_out, root, (partition_col,))
+    return commit_version(laid_out, root, (partition_col,), max_records_per_file=rows_per_file)
