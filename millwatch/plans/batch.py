@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.columns import date_start, utc_date
 from millwatch.operators import clean as clean_ops
-from millwatch.operators import delivery, dimension, ingest, kpis, quality, sensor_health
+from millwatch.operators import delivery, dimension, ingest, kpis, publish, quality, sensor_health
 from millwatch.operators.state import sensor_state as state_of
 from millwatch.operators.upsert import upsert, upsert_newer
 from millwatch.operators.windows import window_stats
-from millwatch.schemas import CLEAN_SCHEMA, STATE_COLUMNS, WINDOW_COLUMNS, WINDOW_KEYS
-from millwatch.sinks import lake
+from millwatch.schemas import CLEAN_SCHEMA, STATE_COLUMNS, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
+from millwatch.sinks import keyed, lake
 from millwatch.sources.tables import read_input
 from millwatch.workspace import job_folder
 
@@ -417,17 +417,70 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- merges and the reference load ------------------------------------------------------
 
 
+def window_table_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving window table as found before a load; its repeated rows are exact copies."""
+    target = _input(spark, data_dir, "window_snapshot").dropDuplicates(list(WINDOW_KEYS))
+    return target.select(*[target[c].cast("long").alias(c) if c in ("n_readings", "n_anomalies") else target[c] for c in WINDOW_COLUMNS])
+
+
+def state_table_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving state table as found before a load."""
+    return _input(spark, data_dir, "state_snapshot").select(*STATE_COLUMNS)
+
+
 def upsert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh machine windows merged into the existing window table (matched rows replaced)."""
-    target = _input(spark, data_dir, "window_snapshot").dropDuplicates(list(WINDOW_KEYS))
-    target = target.select(*[target[c].cast("long").alias(c) if c in ("n_readings", "n_anomalies") else target[c] for c in WINDOW_COLUMNS])
-    return upsert(target, windows(spark, data_dir), WINDOW_KEYS)
+    return upsert(window_table_found(spark, data_dir), windows(spark, data_dir), WINDOW_KEYS)
 
 
 def upsert_state_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest readings merged into the existing state table, never going back in time."""
-    target = _input(spark, data_dir, "state_snapshot").select(*STATE_COLUMNS)
-    return upsert_newer(target, state(spark, data_dir), "sensor_id", "latest_ts")
+    return upsert_newer(state_table_found(spark, data_dir), state(spark, data_dir), "sensor_id", "latest_ts")
+
+
+def publish_windows(spark: SparkSession, data_dir: str, replays: int = 1) -> DataFrame:
+    """The serving window table after publishing the fresh windows of known machines.
+
+    The table as found is batch 0 of a keyed serving table; the publishable windows are
+    merged as batch 1, written in one job commit, and windows of unknown machines go to a
+    side table of held-back rows. `replays` repeats the publication of batch 1, as a
+    restart after a failure would; the table does not change.
+    """
+    root = job_folder(spark, "publish_windows")
+    serving, held_back = f"{root}/serving_machine_windows", f"{root}/held_back_windows"
+    keyed.write_batch(window_table_found(spark, data_dir), serving, 0, "load")
+    fresh = windows(spark, data_dir).persist()
+    try:
+        ok, held = publish.split_windows(fresh, _input(spark, data_dir, "machines"))
+        for _ in range(1 + replays):
+            keyed.merge_replace(spark, ok, serving, WINDOW_SCHEMA, WINDOW_KEYS, 1)
+        held.write.mode("overwrite").parquet(held_back)
+    finally:
+        fresh.unpersist()
+    return keyed.current(spark, serving, WINDOW_SCHEMA, WINDOW_KEYS)
+
+
+def publish_state(spark: SparkSession, data_dir: str, replays: int = 1) -> DataFrame:
+    """The serving state table after a guarded publication of the latest sensor state.
+
+    Rows whose sensor is unknown, or whose machine or site is set but unknown, are held
+    back to a side table and leave the served row as it was. Batch 1 is published
+    `1 + replays` times, as restarts would; the table converges after the first.
+    """
+    root = job_folder(spark, "publish_state")
+    serving, held_back = f"{root}/serving_sensor_state", f"{root}/held_back_state"
+    keyed.write_batch(state_table_found(spark, data_dir), serving, 0, "load")
+    latest = state(spark, data_dir).persist()
+    try:
+        ok, held = publish.split_state(
+            latest, _input(spark, data_dir, "sensors"), _input(spark, data_dir, "machines"), _input(spark, data_dir, "sites")
+        )
+        for _ in range(1 + replays):
+            keyed.merge_newer(spark, ok, serving, STATE_SCHEMA, "sensor_id", "latest_ts", 1)
+        held.write.mode("overwrite").parquet(held_back)
+    finally:
+        latest.unpersist()
+    return keyed.current(spark, serving, STATE_SCHEMA, ["sensor_id"])
 
 
 def invalid_sensor_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
