@@ -38,16 +38,16 @@ def decode_payload(payload: Column | str) -> Column:
     return F.from_json(p, MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
 
 
-def is_json_object(payload: Column | str, decoded: Column) -> Column:
+def is_json_object(payload: Column | str, fields: list[Column]) -> Column:
     """True when the payload is one JSON object.
 
-    A decoded struct with any non-NULL field proves the payload is an object; only the rare
-    all-NULL rows pay for a second, untyped parse (the CASE keeps it lazy).
+    Any non-NULL decoded field proves the payload is an object; only the rare all-NULL
+    rows pay for a second, untyped parse (the CASE keeps it lazy).
     """
     p = col_or_name(payload)
     any_field = F.lit(False)
-    for name in FIELD_NAMES:
-        any_field = any_field | decoded[name].isNotNull()
+    for f in fields:
+        any_field = any_field | f.isNotNull()
     return (
         F.when(p.isNull() | (p == ""), F.lit(False))
         .when(any_field, F.lit(True))

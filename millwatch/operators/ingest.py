@@ -18,21 +18,24 @@ from millwatch.functions.columns import (
 )
 from millwatch.schemas import FIELD_NAMES, POSITION_COLUMNS, READING_COLUMNS
 
-_DECODED = "_decoded"
 _IS_OBJECT = "_is_object"
+_RAW = "_raw_"
 
 
 def _with_decoded(messages: DataFrame) -> DataFrame:
-    decoded = decode_payload("payload")
-    return messages.withColumn(_DECODED, decoded).withColumn(_IS_OBJECT, is_json_object("payload", F.col(_DECODED)))
+    """Parse each payload once into the ten raw fields, plus the is-an-object flag.
+
+    The parsed struct is expanded by a generator (`inline` over a one-element array), so
+    each payload is parsed exactly once: filters on the fields stay above the generator
+    instead of being pushed below it with a copy of the parse in every predicate.
+    """
+    parsed = messages.select(*messages.columns, F.inline(F.array(decode_payload("payload"))))
+    raw = parsed.select(*messages.columns, *[F.col(name).alias(_RAW + name) for name in FIELD_NAMES])
+    return raw.withColumn(_IS_OBJECT, is_json_object("payload", [F.col(_RAW + name) for name in FIELD_NAMES]))
 
 
-def _fields(keep_object_flag: bool = False) -> list[Column]:
-    cols = [
-        F.when(F.col(_IS_OBJECT), F.col(f"{_DECODED}.{name}")).alias(name)
-        for name in FIELD_NAMES
-    ]
-    return cols + ([F.col(_IS_OBJECT)] if keep_object_flag else [])
+def _fields() -> list[Column]:
+    return [F.when(F.col(_IS_OBJECT), F.col(_RAW + name)).alias(name) for name in FIELD_NAMES]
 
 
 def with_event_time(df: DataFrame, text_col: str = "timestamp") -> DataFrame:

@@ -20,7 +20,7 @@ from millwatch.operators.upsert import upsert, upsert_newer
 from millwatch.operators.windows import window_stats
 from millwatch.schemas import CLEAN_SCHEMA, STATE_COLUMNS, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
 from millwatch.sinks import keyed, lake
-from millwatch.sources.tables import read_input
+from millwatch.sources.tables import read_input, spread_scan
 from millwatch.workspace import job_folder
 
 
@@ -33,7 +33,7 @@ def messages_until(spark: SparkSession, data_dir: str, before: dt.date | None =
     msgs = _input(spark, data_dir, "sensor_messages")
     if before is not None:
         msgs = msgs.where(F.col("broker_ts") < date_start(F.lit(before)))
-    return msgs
+    return spread_scan(msgs, ["kafka_partition", "kafka_offset"])
 
 
 def readings(spark: SparkSession, data_dir: str, keep_payload: bool = False, before: dt.date | None = None) -> DataFrame:
@@ -62,12 +62,12 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot make a complete reading, with payload and reason."""
-    return ingest.rejected_messages(_input(spark, data_dir, "sensor_messages"))
+    return ingest.rejected_messages(messages_until(spark, data_dir))
 
 
 def null_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message field, decoded JSON objects that lack it."""
-    return ingest.null_field_counts(_input(spark, data_dir, "sensor_messages"))
+    return ingest.null_field_counts(messages_until(spark, data_dir))
 
 
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:

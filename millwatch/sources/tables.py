@@ -56,6 +56,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def spread_scan(df: DataFrame, keys: list[str], min_tasks: int | None = None) -> DataFrame:
+    """Hash-spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table of a few large files (or one file of a single row group) is read by a few
+    tasks, and everything before the first shuffle (such as JSON decoding) would run in
+    them alone. Such a scan is repartitioned on `keys`; a scan of many files, as at
+    fleet scale, already has enough tasks and is left as it is, so no shuffle is added.
+    """
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Current snapshot of a lake table written by this library."""
     return spark.read.format(fmt).load(path)
