@@ -70,6 +70,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def local_date(ts: Column | str, zone: Column | str) -> Column:
+    """Calendar date of an instant on the wall clock of an IANA time zone (a column), whatever
+    the session time zone; NULL when the instant or the zone is NULL."""
+    return utc_date(F.from_utc_timestamp(col_or_name(ts), col_or_name(zone)))
+
+
 def floor_to(ts: Column | str, micros: int) -> Column:
     """Start of the epoch-aligned bucket of the given width that holds ts."""
     m = epoch_micros(ts)

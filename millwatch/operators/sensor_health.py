@@ -16,11 +16,12 @@ from millwatch.functions.columns import (
     MICROS_PER_MINUTE,
     epoch_micros,
     floor_to,
+    local_date,
     ratio,
     seconds_between,
 )
 from millwatch.operators.clean import first_per_key
-from millwatch.operators.joins import small_side
+from millwatch.operators.joins import lookup, small_side
 
 
 def sensor_topology(clean: DataFrame) -> DataFrame:
@@ -32,6 +33,27 @@ def sensor_topology(clean: DataFrame) -> DataFrame:
     )
 
 
+def sensor_moves(clean: DataFrame) -> DataFrame:
+    """Sensors whose readings name more than one machine, one row per (sensor, machine).
+
+    Each row gives the readings seen on that machine and the first and last event time
+    there, so a moved sensor shows as consecutive spans and a miswired one as overlapping
+    spans. The first aggregate combines map-side, so a hot sensor is reduced in every task;
+    the machine count per sensor then runs over those few summary rows only.
+    """
+    spans = (
+        clean.where(F.col("sensor_id").isNotNull() & F.col("machine_id").isNotNull())
+        .groupBy("sensor_id", "machine_id")
+        .agg(F.count(F.lit(1)).alias("n_readings"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+    )
+    n_machines = F.count(F.lit(1)).over(Window.partitionBy("sensor_id"))
+    return (
+        spans.withColumn("n_machines", n_machines)
+        .where(F.col("n_machines") > 1)
+        .select("sensor_id", "machine_id", "n_machines", "n_readings", "first_ts", "last_ts")
+    )
+
+
 def sensor_reading_counts(clean: DataFrame) -> DataFrame:
     """Readings and anomalies per sensor (NULL one group) and each sensor's share of all rows.
 
@@ -166,6 +188,24 @@ def site_daily_anomaly_rate(clean: DataFrame) -> DataFrame:
     ).withColumn("anomaly_rate", ratio("n_anomalies", "n_readings"))
 
 
+def site_local_daily_anomaly_rate(clean: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site (as on the reading) and the plant's own calendar day: readings, anomalies, rate.
+
+    The day comes from the site's `time_zone`, so a plant's day runs from its local midnight
+    to the next, as its shift reports count it. The sites dimension is a broadcast lookup
+    (one row per plant), so the readings are not shuffled for the join, and the aggregate
+    combines map-side. Readings whose site is unknown, or has no zone, keep a NULL day.
+    """
+    zones = sites.select("site_id", "time_zone")
+    rows = lookup(clean.select("site_id", "event_ts", "is_anomaly"), zones, "site_id", "left")
+    day = local_date("event_ts", "time_zone").alias("local_date")
+    return (
+        rows.groupBy("site_id", "time_zone", day)
+        .agg(F.count(F.lit(1)).alias("n_readings"), F.count_if(F.col("is_anomaly")).alias("n_anomalies"))
+        .withColumn("anomaly_rate", ratio("n_anomalies", "n_readings"))
+    )
+
+
 def site_hourly_means(clean: DataFrame) -> DataFrame:
     """Hourly tumbling statistics per site and measure type (UTC hours)."""
     rows = clean.where(F.col("event_ts").isNotNull())

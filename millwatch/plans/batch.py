@@ -382,6 +382,11 @@ def sensor_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.sensor_reading_counts(clean(spark, data_dir))
 
 
+def sensor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors seen on more than one machine, with each machine's span of readings."""
+    return sensor_health.sensor_moves(clean(spark, data_dir))
+
+
 def sensor_reporting_gaps(spark: SparkSession, data_dir: str, gap_minutes: float = 10.0) -> DataFrame:
     return sensor_health.sensor_reporting_gaps(clean(spark, data_dir), gap_minutes)
 
@@ -402,6 +407,13 @@ def site_daily_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.site_daily_anomaly_rate(clean(spark, data_dir))
 
 
+def site_local_daily_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily anomaly rate per plant by the plant's own calendar day."""
+    sites = _input(spark, data_dir, "sites")
+    quality.assert_unique_keys(sites, ["site_id"], "sites")
+    return sensor_health.site_local_daily_anomaly_rate(clean(spark, data_dir), sites)
+
+
 def site_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.site_hourly_means(clean(spark, data_dir))
 
