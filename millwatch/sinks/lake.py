@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwatch.operators.joins import small_side
+
 COMMITS = "commits"
 
 
@@ -88,15 +90,15 @@ def rows_per_file_plan(
 ) -> DataFrame:
     """Spread each partition's rows over ceil(rows / rows_per_file) hash buckets.
 
-    The per-partition counts form one row per partition value (a handful of dates), so the
-    lookup is broadcast; the rows are then hashed on all their columns into a bucket, so a
+    The per-partition counts form one row per partition value (one per date), so the lookup
+    is broadcast when its planned size is under the broadcast bound; the rows are then hashed on all their columns into a bucket, so a
     large date is written by many tasks in parallel rather than by one.
     """
     counts = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
     buckets = counts.select(
         partition_col, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file))).cast("int").alias("_buckets")
     )
-    with_buckets = df.join(F.broadcast(buckets), on=partition_col, how="left")
+    with_buckets = df.join(small_side(buckets), on=partition_col, how="left")
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
     return (
         with_buckets.withColumn("_bucket", bucket)
