@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.columns import date_start, utc_date
 from millwatch.operators import clean as clean_ops
 from millwatch.operators import delivery, dimension, ingest, kpis, publish, quality, sensor_health
+from millwatch.operators import state as state_ops
 from millwatch.operators.state import sensor_state as state_of
 from millwatch.operators.upsert import upsert, upsert_newer
 from millwatch.operators.windows import window_stats
@@ -188,6 +189,23 @@ def window_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes made to the sensor state table when messages arrive one broker day at a time.
+
+    A clean reading enters with the wave (broker day) of its kept copy. Each wave's merge
+    inserts the sensors it brings for the first time and, under the time guard, updates a
+    known sensor when the wave's newest reading is at least as new as the stored one. A
+    wave that changes nothing adds no version.
+    """
+    c = clean(spark, data_dir).withColumn("wave_date", utc_date("broker_ts"))
+    changed = state_ops.write_history(c, "wave_date")
+    # One row per broker day that changed the table: a small, bounded set to number.
+    version = F.row_number().over(Window.orderBy("wave_date"))
+    return changed.select(
+        version.cast("long").alias("version"), "wave_date", F.lit("MERGE").alias("operation"), "n_inserted", "n_updated"
+    )
+
+
 # --- sensor state -----------------------------------------------------------------------
 
 
