@@ -19,7 +19,7 @@ from millwatch.operators import state as state_ops
 from millwatch.operators.state import sensor_state as state_of
 from millwatch.operators.upsert import upsert, upsert_newer
 from millwatch.operators.windows import window_stats
-from millwatch.schemas import CLEAN_SCHEMA, STATE_COLUMNS, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
+from millwatch.schemas import CLEAN_SCHEMA, READINGS_SCHEMA, STATE_COLUMNS, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
 from millwatch.sinks import keyed, lake
 from millwatch.sources.tables import read_input, spread_scan
 from millwatch.workspace import job_folder
@@ -329,9 +329,17 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and distinct keys per layer, to spot loss or duplication between layers."""
-    r = readings(spark, data_dir)
-    c = clean_ops.clean_readings(r, _input(spark, data_dir, "sensors"))
+    """Rows and distinct keys per layer, to spot loss or duplication between layers.
+
+    Each layer feeds several counts, so the decoded readings and the clean readings are
+    written once to date-partitioned tables in the job's shared folder and the counts read
+    them back: the payloads are decoded and deduplicated once, not once per count.
+    """
+    root = job_folder(spark, "layer_counts")
+    lake.write_partitioned(readings(spark, data_dir), f"{root}/readings")
+    r = lake.read_partitioned(spark, f"{root}/readings", READINGS_SCHEMA)
+    lake.write_partitioned(clean_ops.clean_readings(r, _input(spark, data_dir, "sensors")), f"{root}/clean")
+    c = lake.read_partitioned(spark, f"{root}/clean", CLEAN_SCHEMA)
     parts = [
         quality.layer_count(r, "readings", ["event_id"]),
         quality.layer_count(c, "clean_readings", ["event_id"]),
