@@ -45,6 +45,20 @@ def clean(spark: SparkSession, data_dir: str, before: dt.date | None = None) ->
     return clean_ops.clean_readings(readings(spark, data_dir, before=before), _input(spark, data_dir, "sensors"))
 
 
+def stored_clean(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The clean layer written once, for jobs that use it in three or more branches.
+
+    Decoding the payloads and deduplicating them are the costly steps, and Spark runs them
+    again in every branch that reads the clean layer. A job with many such branches writes
+    the clean readings to a date-partitioned table in its shared folder and reads that back
+    in each branch, with the columns each branch needs pruned at the scan. With two
+    branches, two pruned recomputes shuffle less than one full-width dedup and write.
+    """
+    root = job_folder(spark, job)
+    lake.write_partitioned(clean(spark, data_dir), f"{root}/clean")
+    return lake.read_partitioned(spark, f"{root}/clean", CLEAN_SCHEMA)
+
+
 def windows(spark: SparkSession, data_dir: str, before: dt.date | None = None) -> DataFrame:
     return window_stats(clean(spark, data_dir, before))
 
@@ -220,7 +234,7 @@ def sensor_status(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
 
 
 def stale_sensors(spark: SparkSession, data_dir: str, hours: float = 6.0) -> DataFrame:
-    return sensor_health.stale_sensors(state(spark, data_dir), hours)
+    return sensor_health.stale_sensors(state_of(stored_clean(spark, data_dir, "stale_sensors")), hours)
 
 
 def machine_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +310,7 @@ def top_anomalous_machines(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign-key breaks across the star schema, before publishing."""
-    c = clean(spark, data_dir)
+    c = stored_clean(spark, data_dir, "orphan_keys")
     w, s = window_stats(c), state_of(c)
     machines, sites, sensors = (_input(spark, data_dir, n) for n in ("machines", "sites", "sensors"))
     parts = [
