@@ -27,7 +27,9 @@ from millwatch.workspace import work_root
 
 FREQUENCY_BUCKETS = 1 << 20
 _PART = 1 << 14
-LEADERS = 4
+LEADERS = 8
+#: 64-bit words of the bitmap that goes with a set's shingles.
+MARKS = 8
 
 
 def frequency_levels(documents: DataFrame, width: int) -> np.ndarray:
@@ -65,6 +67,12 @@ def bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def marks(hashes: np.ndarray) -> np.ndarray:
+    """The parity bitmap at a fixed size, as signed 64-bit words."""
+    odd = np.bincount((hashes % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def most_shared(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
     """Upper bound of two sets' overlap. Each member of only one of them turns one bit at most,
     so at least as many members differ as bits do."""
@@ -99,12 +107,12 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
                     prefix = np.partition(order, first - 1)[:first] if first < n else order
                     key = mix(members + np.uint64(n)).sum(dtype=np.uint64).astype(np.int64)
                     leaders = [int(mix(members ^ s).min().astype(np.int64)) for s in seeds]
-                    rows.append((batch.column(0)[texts.first + i].as_py(), n, int(key), leaders, bitmap(members), prefix.astype(np.int64)))
-                columns = list(zip(*rows)) or [[]] * 6
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n", "key", "leaders", "bits", "prefix"])
+                    rows.append((batch.column(0)[texts.first + i].as_py(), n, int(key), leaders, bitmap(members), marks(members), prefix.astype(np.int64)))
+                columns = list(zip(*rows)) or [[]] * 7
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n", "key", "leaders", "bits", "marks", "prefix"])
 
-    schema = "doc_id long, n long, key long, leaders array<long>, bits binary, prefix array<long>"
+    schema = "doc_id long, n long, key long, leaders array<long>, bits binary, marks array<long>, prefix array<long>"
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
@@ -180,28 +188,34 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     met_nodes = nodes.join(met.select("key").distinct(), "key", "left_semi")
     # Only documents that met another one are looked at again.
     known = stored(
-        signed.select("doc_id", "leaders", "bits").join(met_nodes, F.col("doc_id") == F.col("node")).select("node", "key", "n", "leaders", "bits"), "met-nodes"
+        signed.select("doc_id", "leaders", "bits", "marks")
+        .join(met_nodes, F.col("doc_id") == F.col("node"))
+        .select("node", "key", "n", "leaders", "bits", "marks"),
+        "met-nodes",
     )
     texts = stored(documents.select("doc_id", "text").join(known.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node"), "met-texts")
 
     hashed = known.select("node", F.posexplode("leaders").alias("turn", "value"))
-    leaders = hashed.groupBy("turn", "value").agg(F.min("node").alias("a"))
-    led = hashed.join(leaders, ["turn", "value"]).filter("a < node").select("a", F.col("node").alias("b")).distinct()
+    # A new leader each turn: a copy too far from one may be close to another.
+    leaders = hashed.groupBy("turn", "value").agg(F.min_by("node", F.xxhash64("node", "turn")).alias("leader"))
+    led = hashed.join(leaders, ["turn", "value"]).filter("leader <> node").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
     links = _links(led, known, texts, width, percent).checkpoint()
 
     groups = components(links)
-    grouped = known.select("node", "key", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = met.join(grouped, "key").select("shingle", "node", "n", "component")
+    grouped = known.select("node", "key", "n", "marks").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = met.join(grouped, "key").select("shingle", "node", "n", "component", "marks")
     counted = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = counted.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
-    placed = stored(placed.join(main.filter("groups > 1"), "shingle"), "open-shingles")
+    placed = stored(placed.join(main.filter("groups > 1"), "shingle").drop("groups"), "open-shingles")
     # Every pair of two groups has a side outside the shingle's largest group.
+    differing = " + ".join(f"bit_count(a.marks[{i}] ^ b.marks[{i}])" for i in range(MARKS))
     a, b = placed.filter("component <> main").alias("a"), placed.alias("b")
     open_pairs = a.join(
         b,
         F.expr(
             f"a.shingle = b.shingle and a.component <> b.component and (b.component = b.main or a.node < b.node) "
-            f"and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+            f"and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) "
+            f"and {100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)"
         ),
     ).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     more = _links(open_pairs.distinct(), known, texts, width, percent)
