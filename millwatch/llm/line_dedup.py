@@ -36,6 +36,19 @@ def _lines(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return found.start, found.end, owner, number, RangeHashes(texts.data, EXACT_VALUES)
 
 
+def _marks(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Parity of each line's pairs of neighbouring bytes in 64 bits. An edit takes away or adds
+    at most four pairs, so lines `edits` apart differ in at most four times as many bits."""
+    if not len(start):
+        return np.zeros(0, np.int64)
+    pairs = np.zeros(len(data) + 1, np.uint64)
+    bucket = (data[:-1].astype(np.uint32) * np.uint32(40503) + data[1:].astype(np.uint32) * np.uint32(30011)) >> np.uint32(7)
+    pairs[: len(data) - 1] = np.uint64(1) << (bucket % np.uint32(64)).astype(np.uint64)
+    # The pair that begins at a line's last byte reaches beyond it.
+    bounds = np.stack([start, end - 1], axis=1).ravel()
+    return np.where(end - start > 1, np.bitwise_xor.reduceat(pairs, bounds)[::2], np.uint64(0)).view(np.int64)
+
+
 def probes(edits: int) -> list[tuple[int, int, int]]:
     """Where to look for the segments of a line up to `edits` shorter: difference in length,
     segment, and shift of its place. Only places that can lead to an alignment within the
@@ -119,6 +132,7 @@ def _keys(documents: DataFrame, edits: int, min_bytes: int) -> DataFrame:
                 long = end - start >= min_bytes
                 start, end = start[long], end[long]
                 line, first = np.unique(hashes.of(start, end), return_index=True)
+                mark = _marks(texts.data, start, end)[first]
                 start, length = start[first], (end - start)[first]
                 keys, filed = [], []
                 for less, segment, shift in looks:
@@ -127,16 +141,24 @@ def _keys(documents: DataFrame, edits: int, min_bytes: int) -> DataFrame:
                     keys.append(mix(hashes.of(at, at + size) + (length - less).astype(np.uint64) * np.uint64(64) + np.uint64(segment)))
                     filed.append(np.full(len(line), less == 0 and shift == 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(line.view(np.int64), len(looks))), pa.array(np.concatenate(filed))], ["key", "line", "filed"]
+                    [
+                        pa.array(np.concatenate(keys).view(np.int64)),
+                        pa.array(np.tile(line.view(np.int64), len(looks))),
+                        pa.array(np.tile(mark, len(looks))),
+                        pa.array(np.concatenate(filed)),
+                    ],
+                    ["key", "line", "mark", "filed"],
                 )
 
-    return documents.select("text").mapInArrow(find, "key long, line long, filed boolean")
+    return documents.select("text").mapInArrow(find, "key long, line long, mark long, filed boolean")
 
 
 def similar_pairs(documents: DataFrame, edits: int = 2, min_bytes: int = 36) -> DataFrame:
     """Pairs of different lines (`a`, `b`, hashes of their bytes) at most `edits` apart."""
     keys = _keys(documents, edits, min_bytes).distinct()
-    met = keys.filter("filed").select("key", F.col("line").alias("a")).join(keys.select("key", F.col("line").alias("b")), "key").filter("a <> b")
+    filed = keys.filter("filed").select("key", F.col("line").alias("a"), F.col("mark").alias("mark_a"))
+    others = keys.select("key", F.col("line").alias("b"), F.col("mark").alias("mark_b"))
+    met = filed.join(others, "key").filter(f"a <> b and bit_count(mark_a ^ mark_b) <= {4 * edits}")
     pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
 

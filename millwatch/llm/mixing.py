@@ -120,15 +120,17 @@ def fit_rates(
     total, *products = members.agg(
         F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * F.col("domains")[i] * F.col("domains")[j]) for i in n for j in n]
     ).first()
-    steps: list[np.ndarray] = []
-
-    def rates(belongs: np.ndarray) -> np.ndarray:
-        """Rates after all steps so far. They depend only on a document's domains, so no state
-        is kept between steps and a lost executor loses nothing."""
-        rate = np.ones(len(belongs))
-        for step in steps:
-            rate = np.maximum(rate - belongs @ step, 0)
-        return rate
+    steps: list[tuple[np.ndarray, float]] = []
+
+    def rates(belongs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rates after all steps so far, and the point ahead of them from which the next step
+        starts. They depend only on a document's domains, so no state is kept between steps
+        and a lost executor loses nothing."""
+        rate = ahead = np.ones(len(belongs))
+        for step, momentum in steps:
+            last, rate = rate, np.maximum(ahead - belongs @ step, 0)
+            ahead = rate + momentum * (rate - last)
+        return rate, ahead
 
     def matrix(batch: pa.RecordBatch) -> np.ndarray:
         return batch.column("domains").flatten().to_numpy().reshape(-1, len(domains))
@@ -136,7 +138,7 @@ def fit_rates(
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             belongs = matrix(batch)
-            expected = (rates(belongs) * batch.column("n_tokens").to_numpy()) @ belongs
+            expected = (rates(belongs)[1] * batch.column("n_tokens").to_numpy()) @ belongs
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in expected], [f"d{i}" for i in n])
 
     if total:
@@ -144,15 +146,21 @@ def fit_rates(
         weight = 1 / np.maximum(wanted, 0.01)
         shape = np.array(products, float).reshape(len(domains), -1) / total
         length = 1 / np.linalg.eigvalsh(np.sqrt(np.outer(weight, weight)) * shape)[-1]
+        pace, last_error = 1.0, np.inf
         for _ in range(max_steps):
             sums = members.mapInArrow(totals, ", ".join(f"d{i} double" for i in n)).agg(*[F.sum(f"d{i}") for i in n]).first()
             error = np.array(sums) / total - wanted
             if np.abs(error).max() <= tolerance:
                 break
-            steps.append(length * weight * error)
+            # Momentum grows with each step and starts anew when an error grows.
+            size = float(weight @ error**2)
+            pace = 1.0 if size > last_error else pace
+            next_pace, last_error = (1 + np.sqrt(1 + 4 * pace**2)) / 2, size
+            steps.append((length * weight * error, (pace - 1) / next_pace))
+            pace = next_pace
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(matrix(batch)))], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(matrix(batch))[0])], [*batch.schema.names, "rate"])
 
     return members.mapInArrow(finish, "doc_id long, n_tokens long, domains array<double>, rate double")
