@@ -17,6 +17,9 @@ from millwatch.llm.tables import stored
 #: copies of whole documents, which the next stage handles as such.
 COMMON_LINE = 10
 
+#: Shares of tokens after mixing; texts of poor quality are gone by then.
+MIX = {"clean": 0.95, "toxic": 0.05}
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents too surprising to a model of trusted text."""
@@ -44,7 +47,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its `rate` and the number of `copies` to train on, the rate rounded up
     or down by a hash of the id; documents with no copy go."""
     labels = jobs.labelled_domains(jobs.table(spark, sf_dir, "labels"))
-    rates = mixing.fit_rates(docs, labels, jobs.DOMAIN_TARGETS).select("doc_id", "rate")
+    rates = mixing.fit_rates(docs, labels, MIX).select("doc_id", "rate")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     rates = rates.withColumn("copies", F.floor(F.col("rate") + chance)).filter("copies > 0")
     return docs.join(rates, "doc_id").select(*docs.columns, "rate", "copies")

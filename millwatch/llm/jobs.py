@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millwatch.llm import byte_language, decontaminate, lattice_score, licenses, line_dedup, mixing, ngram_join, perplexity_filter, vector_join
 
 #: Share of the tokens that each domain should have after mixing.
-DOMAIN_TARGETS = {"clean": 0.94, "poor": 0.03, "toxic": 0.03}
+DOMAIN_TARGETS = {"clean": 0.88, "poor": 0.06, "toxic": 0.06}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
