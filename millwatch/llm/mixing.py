@@ -20,6 +20,8 @@ from millwatch.workspace import work_root
 #: Buckets of hashed words, followed by buckets of the last two bytes of words.
 WORD_BUCKETS = 1 << 14
 END_BUCKETS = 1 << 12
+#: Standard errors by which a feature's frequencies must differ to be used.
+BEYOND_CHANCE = 4.0
 
 
 def _features(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,26 +44,34 @@ class DomainClassifier:
         self.bias = np.zeros(len(domains))
 
     def posteriors(self, n: int, text: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        # A text's features share one unit of length, so that long texts aren't overconfident.
-        size = np.sqrt(np.maximum(np.bincount(text, minlength=n), 1))
-        logits = np.stack([np.bincount(text, self.weights[feature, k], n) for k in range(len(self.domains))], axis=1)
-        logits = logits / size[:, None] + self.bias
+        logits = np.stack([np.bincount(text, self.weights[feature, k], n) for k in range(len(self.domains))], axis=1) + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def train(self, text: np.ndarray, feature: np.ndarray, labels: np.ndarray, steps: int = 100, rate: float = 0.3, decay: float = 1e-4) -> None:
-        """Full-batch gradient descent with a step size for each weight."""
-        size = np.sqrt(np.maximum(np.bincount(text, minlength=len(labels)), 1))
+    def train(self, text: np.ndarray, feature: np.ndarray, labels: np.ndarray, shares: np.ndarray, steps: int = 200, rate: float = 0.1) -> None:
+        """Full-batch gradient descent with a step size for each weight.
+
+        Only features whose frequency in a domain differs from the rest beyond chance are
+        used: most words are rare and say nothing. `shares` are the domains' frequencies
+        outside the sample, to which the bias is set.
+        """
+        n, sizes = len(labels), np.bincount(labels, minlength=len(self.domains))
+        present = np.stack([np.bincount(feature[labels[text] == k], minlength=len(self.weights)) for k in range(len(self.domains))], axis=1)
+        frequency = present.sum(axis=1, keepdims=True) / n
+        spread = np.sqrt(np.maximum(frequency * (1 - frequency), 1 / n) * n / np.maximum(sizes * (n - sizes), 1))
+        rest = (present.sum(axis=1, keepdims=True) - present) / np.maximum(n - sizes, 1)
+        telling = (np.abs(present / np.maximum(sizes, 1) - rest) / spread).max(axis=1) >= BEYOND_CHANCE
+        text, feature = text[telling[feature]], feature[telling[feature]]
         truth = np.eye(len(self.domains))[labels]
         seen = np.full_like(self.weights, 1e-8)
         for _ in range(steps):
-            error = (self.posteriors(len(labels), text, feature) - truth) / len(labels)
-            scaled = error / size[:, None]
-            change = np.stack([np.bincount(feature, scaled[text, k], len(self.weights)) for k in range(len(self.domains))], axis=1)
-            change += decay * self.weights / len(self.weights)
+            error = (self.posteriors(n, text, feature) - truth) / n
+            change = np.stack([np.bincount(feature, error[text, k], len(self.weights)) for k in range(len(self.domains))], axis=1)
+            change += 1e-4 * self.weights
             seen += change**2
             self.weights -= rate * change / np.sqrt(seen)
             self.bias -= error.sum(axis=0)
+        self.bias += np.log(np.maximum(shares, 1e-6)) - np.log(np.maximum(sizes / n, 1e-6))
 
 
 def train_domains(documents: DataFrame, labelled: DataFrame, domains: list[str], documents_each: int = 1000) -> DomainClassifier:
@@ -85,7 +95,9 @@ def train_domains(documents: DataFrame, labelled: DataFrame, domains: list[str],
     if len(table):
         lists = table["features"].combine_chunks()
         text = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
-        model.train(text, lists.flatten().to_numpy(), np.array([domains.index(x) for x in table["domain"].to_pylist()]))
+        sizes = dict(labelled.filter(F.col("domain").isin(domains)).groupBy("domain").count().collect())
+        shares = np.array([sizes.get(d, 0) for d in domains]) / sum(sizes.values())
+        model.train(text, lists.flatten().to_numpy(), np.array([domains.index(x) for x in table["domain"].to_pylist()]), shares)
     return model
 
 
