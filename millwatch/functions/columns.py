@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millwatch.schemas import FIELD_NAMES, MESSAGE_SCHEMA
 
@@ -18,7 +19,9 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # ISO-8601 event time accepted on the wire: date, 'T', time, optional fraction, then 'Z' or +hh:mm / -hh:mm.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Unit implied by each measure type.
 EXPECTED_UNITS: dict[str, str] = {"temperature": "celsius", "vibration": "mm/s", "pressure": "bar"}
@@ -33,9 +36,13 @@ def decode_payload(payload: Column | str) -> Column:
 
     A field of the wrong JSON type becomes NULL on its own; a payload that is NULL, empty or
     not one JSON object yields NULL in every field. Parsing is Jackson-based and JVM-side.
+
+    The parser stops after the first value and would accept anything behind it, so the payload
+    is read as the content of an array that must have one element.
     """
     p = col_or_name(payload)
-    return F.from_json(p, MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    values = F.from_json(F.concat(F.lit("["), p, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA), STRICT_JSON)
+    return F.when(F.size(values) == 1, values[0])
 
 
 def is_json_object(payload: Column | str, fields: list[Column]) -> Column:
@@ -45,13 +52,14 @@ def is_json_object(payload: Column | str, fields: list[Column]) -> Column:
     rows pay for a second, untyped parse (the CASE keeps it lazy).
     """
     p = col_or_name(payload)
+    values = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
     any_field = F.lit(False)
     for f in fields:
         any_field = any_field | f.isNotNull()
     return (
         F.when(p.isNull() | (p == ""), F.lit(False))
         .when(any_field, F.lit(True))
-        .otherwise(F.from_json(p, "map<string,string>").isNotNull())
+        .otherwise((F.size(values) == 1) & values[0].isNotNull())
     )
 
 

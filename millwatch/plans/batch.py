@@ -490,7 +490,7 @@ def upsert_state_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_newer(state_table_found(spark, data_dir), state(spark, data_dir), "sensor_id", "latest_ts")
 
 
-def publish_windows(spark: SparkSession, data_dir: str, replays: int = 1) -> DataFrame:
+def publish_windows(spark: SparkSession, data_dir: str, replays: int = 0) -> DataFrame:
     """The serving window table after publishing the fresh windows of known machines.
 
     The table as found is batch 0 of a keyed serving table; the publishable windows are
@@ -512,7 +512,7 @@ def publish_windows(spark: SparkSession, data_dir: str, replays: int = 1) -> Dat
     return keyed.current(spark, serving, WINDOW_SCHEMA, WINDOW_KEYS)
 
 
-def publish_state(spark: SparkSession, data_dir: str, replays: int = 1) -> DataFrame:
+def publish_state(spark: SparkSession, data_dir: str, replays: int = 0) -> DataFrame:
     """The serving state table after a guarded publication of the latest sensor state.
 
     Rows whose sensor is unknown, or whose machine or site is set but unknown, are held

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from millwatch.functions.columns import decode_payload, parse_event_time
 from millwatch.operators import clean as clean_ops
 from millwatch.operators import ingest
 from millwatch.schemas import BROKER_SCHEMA, FIELD_NAMES
@@ -107,3 +108,18 @@ def test_encode_round_trip_is_lossless(spark):
                        F.current_timestamp().alias("broker_ts"), "payload")
     ).select(*FIELD_NAMES)
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_payload_must_be_exactly_one_object(spark):
+    """Payloads made up for the test: one good object, then text that only begins like one."""
+    good = '{"event_id":"evt-1","value":7.5}'
+    rows = [good, f" {good}\n", f"{good} xyz", f"{good}{good}", f"{good},{good}", "{'event_id':'evt-1'}", f"[{good}]", '{"event_id":"evt-1","value":"hot"}', None, ""]
+    frame = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, payload string")
+    decoded = frame.select("i", decode_payload("payload").alias("m")).select("i", "m.event_id", "m.value").orderBy("i").collect()
+    none = (None, None)
+    assert [tuple(r)[1:] for r in decoded] == [("evt-1", 7.5), ("evt-1", 7.5), none, none, none, none, none, ("evt-1", None), none, none]
+
+
+def test_event_time_allows_nothing_after_it(spark):
+    frame = spark.createDataFrame([("2026-03-02T00:00:00Z\n",), ("2026-03-02T00:00:00Z",)], "t string")
+    assert frame.select(parse_event_time("t").isNull()).collect() == [(True,), (False,)]

@@ -60,3 +60,13 @@ def test_encode_readings_round_trip(spark, folder):
     ).select(*FIELD_NAMES)
     source = batch.clean(spark, path).select(*FIELD_NAMES)
     assert decoded.exceptAll(source).count() == 0 and source.exceptAll(decoded).count() == 0
+
+
+def test_streams_read_a_folder_of_part_files(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    for name, parts in (("sensor_messages", 4), ("sensors", 1)):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.parquet(f"{scratch_dir}/{name}.parquet")
+    found = streams.stream_sensor_state(spark, scratch_dir)
+    want = batch.sensor_state(spark, source)
+    assert found.count() == want.count() > 0
+    assert found.select("sensor_id", "latest_ts").exceptAll(want.select("sensor_id", "latest_ts")).count() == 0
