@@ -63,8 +63,17 @@ def windows(spark: SparkSession, data_dir: str, before: dt.date | None = None) -
     return window_stats(clean(spark, data_dir, before))
 
 
+def delivered_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings without repeated deliveries, for reports that need no anomaly flag."""
+    return clean_ops.deduplicate_first_delivered(readings(spark, data_dir))
+
+
 def state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_of(clean(spark, data_dir))
+    """Latest state per sensor. The newest reading is picked before ranges are joined, so a
+    sensor that sends much of all data brings one row to that join."""
+    timed = delivered_once(spark, data_dir).where(F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
+    newest = state_ops.latest_per_key(timed, ["sensor_id"], [F.col("event_ts").desc(), F.col("event_id").desc()])
+    return state_of(clean_ops.flag_anomalies(newest, _input(spark, data_dir, "sensors")))
 
 
 # --- ingest -----------------------------------------------------------------------------
@@ -380,7 +389,7 @@ def site_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_health.silent_sensors(_input(spark, data_dir, "sensors"), clean(spark, data_dir))
+    return sensor_health.silent_sensors(_input(spark, data_dir, "sensors"), delivered_once(spark, data_dir))
 
 
 def window_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +424,7 @@ def event_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_topology(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_health.sensor_topology(clean(spark, data_dir))
+    return sensor_health.sensor_topology(delivered_once(spark, data_dir))
 
 
 def sensor_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +433,7 @@ def sensor_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors seen on more than one machine, with each machine's span of readings."""
-    return sensor_health.sensor_moves(clean(spark, data_dir))
+    return sensor_health.sensor_moves(delivered_once(spark, data_dir))
 
 
 def sensor_reporting_gaps(spark: SparkSession, data_dir: str, gap_minutes: float = 10.0) -> DataFrame:
@@ -436,7 +445,7 @@ def sensor_value_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def battery_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_health.battery_drain(clean(spark, data_dir))
+    return sensor_health.battery_drain(delivered_once(spark, data_dir))
 
 
 def sensor_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
