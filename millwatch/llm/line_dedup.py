@@ -155,7 +155,8 @@ def _keys(documents: DataFrame, edits: int, min_bytes: int) -> DataFrame:
 
 def similar_pairs(documents: DataFrame, edits: int = 2, min_bytes: int = 36) -> DataFrame:
     """Pairs of different lines (`a`, `b`, hashes of their bytes) at most `edits` apart."""
-    keys = _keys(documents, edits, min_bytes).distinct()
+    # Dealt out by key once, for removing repeats as well as for the join.
+    keys = _keys(documents, edits, min_bytes).repartition("key").distinct()
     filed = keys.filter("filed").select("key", F.col("line").alias("a"), F.col("mark").alias("mark_a"))
     others = keys.select("key", F.col("line").alias("b"), F.col("mark").alias("mark_b"))
     met = filed.join(others, "key").filter(f"a <> b and bit_count(mark_a ^ mark_b) <= {4 * edits}")
