@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millwatch.functions.columns import (
     decode_payload,
@@ -16,7 +17,7 @@ from millwatch.functions.columns import (
     parse_event_time,
     utc_date,
 )
-from millwatch.schemas import FIELD_NAMES, POSITION_COLUMNS, READING_COLUMNS
+from millwatch.schemas import FIELD_NAMES, MESSAGE_SCHEMA, POSITION_COLUMNS, READING_COLUMNS
 
 _IS_OBJECT = "_is_object"
 _RAW = "_raw_"
@@ -95,8 +96,9 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     NULL fields are written as JSON null and NaN as the bare token NaN, which the decoder
     accepts, so decoding a payload gives back the same ten values.
     """
-    payload = F.to_json(
-        F.struct(*[F.col(name) for name in FIELD_NAMES]),
-        {"ignoreNullFields": "false"},
-    )
-    return readings.select("event_id", payload.alias("payload"))
+    measures = [f.name for f in MESSAGE_SCHEMA.fields if f.dataType == T.DoubleType()]
+    others = F.to_json(F.struct(*[c for c in FIELD_NAMES if c not in measures]), {"ignoreNullFields": "false"})
+    # The JSON writer puts NaN in quotes, which would make it a string.
+    numbers = [F.concat(F.lit(f',"{c}":'), F.coalesce(F.col(c).cast("string"), F.lit("null"))) for c in measures]
+    payload = F.concat(F.expr("substring(_others, 1, length(_others) - 1)"), *numbers, F.lit("}"))
+    return readings.withColumn("_others", others).select("event_id", payload.alias("payload"))

@@ -110,6 +110,14 @@ def test_encode_round_trip_is_lossless(spark):
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
 
 
+def test_encoded_nan_is_a_number(spark):
+    """NaN keeps its bare token and NULL its own, so neither becomes a string."""
+    row = spark.createDataFrame([("evt-1", float("nan"), None)], "event_id string, value double, signal_quality double")
+    others = [F.lit(None).cast("string").alias(c) for c in FIELD_NAMES if c not in row.columns]
+    payload = ingest.encode_readings(row.select("*", *others)).first().payload
+    assert payload.endswith(',"value":NaN,"signal_quality":null}')
+
+
 def test_payload_must_be_exactly_one_object(spark):
     """Payloads made up for the test: one good object, then text that only begins like one."""
     good = '{"event_id":"evt-1","value":7.5}'
