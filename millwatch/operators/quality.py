@@ -61,6 +61,19 @@ def duplicate_keys_report(checks: list[tuple[str, DataFrame, list[Column]]]) ->
     return reduce(DataFrame.unionByName, parts)
 
 
+def null_key_report(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
+    """Per table and required column: rows in all and rows that are NULL in it.
+
+    One aggregate per table, however many of its columns are checked.
+    """
+    parts = []
+    for table, df, columns in tables:
+        counts = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        checks = F.array(*[F.struct(F.lit(f"{table}.{c}").alias("check"), "n_rows", F.col(c).alias("n_null")) for c in columns])
+        parts.append(counts.select(F.inline(checks)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def layer_count(df: DataFrame, layer: str, keys: list[str]) -> DataFrame:
     """Rows and distinct non-NULL keys of one layer."""
     if len(keys) == 1:

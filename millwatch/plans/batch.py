@@ -18,7 +18,7 @@ from millwatch.operators import delivery, dimension, ingest, kpis, publish, qual
 from millwatch.operators import state as state_ops
 from millwatch.operators.state import sensor_state as state_of
 from millwatch.operators.upsert import upsert, upsert_newer
-from millwatch.operators.windows import window_stats
+from millwatch.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, flatten_window, window_stats
 from millwatch.schemas import CLEAN_SCHEMA, READINGS_SCHEMA, STATE_COLUMNS, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
 from millwatch.sinks import keyed, lake
 from millwatch.sources.tables import read_input, spread_scan
@@ -339,18 +339,35 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys repeated where the load inputs demand uniqueness."""
     ws = _input(spark, data_dir, "window_snapshot")
     rev = _input(spark, data_dir, "sensor_revisions")
-    ts_text = F.date_format(ws["window_start"], "yyyy-MM-dd HH:mm:ss")
+    # Without a zone of its own, so that the text is in UTC whatever the session's time zone.
+    ts_text = F.expr("cast(timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(window_start)) as string)")
     checks = [
         ("sites.site_id", _input(spark, data_dir, "sites"), [F.col("site_id")]),
         ("machines.machine_id", _input(spark, data_dir, "machines"), [F.col("machine_id")]),
         ("sensors.sensor_id", _input(spark, data_dir, "sensors"), [F.col("sensor_id")]),
         ("state_snapshot.sensor_id", _input(spark, data_dir, "state_snapshot"), [F.col("sensor_id")]),
-        ("window_snapshot.(machine_id, window_start)", ws, [F.col("machine_id"), ts_text]),
+        ("window_snapshot (machine_id, window_start)", ws, [F.col("machine_id"), ts_text]),
         ("sensor_revisions.(batch_no, sensor_id)", rev, [F.col("batch_no"), F.col("sensor_id")]),
     ]
     return quality.duplicate_keys_report(checks)
 
 
+def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of facts and dimensions that are NULL in a column the serving tables require.
+
+    Facts are counted with the rows whose key is NULL, which the publishing jobs leave out.
+    """
+    timed = delivered_once(spark, data_dir).where(F.col("event_ts").isNotNull())
+    span = F.window("event_ts", WINDOW_SIZE, WINDOW_SLIDE).alias("window")
+    return quality.null_key_report([
+        ("sites", _input(spark, data_dir, "sites"), ["site_id"]),
+        ("machines", _input(spark, data_dir, "machines"), ["machine_id"]),
+        ("sensors", _input(spark, data_dir, "sensors"), ["sensor_id", "measure_type"]),
+        ("machine_windows", flatten_window(timed.select("machine_id", span).distinct()), ["machine_id", "window_start", "window_end"]),
+        ("sensor_state", timed.select("sensor_id").distinct(), ["sensor_id"]),
+    ])
+
+
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct keys per layer, to spot loss or duplication between layers.
 
