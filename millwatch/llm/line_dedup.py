@@ -155,11 +155,11 @@ def _keys(documents: DataFrame, edits: int, min_bytes: int) -> DataFrame:
 
 def similar_pairs(documents: DataFrame, edits: int = 2, min_bytes: int = 36) -> DataFrame:
     """Pairs of different lines (`a`, `b`, hashes of their bytes) at most `edits` apart."""
-    # Dealt out by key once, for removing repeats as well as for the join.
-    keys = _keys(documents, edits, min_bytes).repartition("key").distinct()
-    filed = keys.filter("filed").select("key", F.col("line").alias("a"), F.col("mark").alias("mark_a"))
-    others = keys.select("key", F.col("line").alias("b"), F.col("mark").alias("mark_b"))
-    met = filed.join(others, "key").filter(f"a <> b and bit_count(mark_a ^ mark_b) <= {4 * edits}")
+    # Both sides of the join are the same table up to here, so that its shuffle is used twice.
+    # Of two lines filed under one key, one finds the other.
+    keys = _keys(documents, edits, min_bytes).repartition("key").groupBy("key", "line").agg(F.max("filed").alias("filed"), F.max("mark").alias("mark"))
+    near = F.expr(f"a.key = b.key and a.line <> b.line and (not b.filed or a.line < b.line) and bit_count(a.mark ^ b.mark) <= {4 * edits}")
+    met = keys.filter("filed").alias("a").join(keys.alias("b"), near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
     pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
 
