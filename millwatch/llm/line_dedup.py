@@ -25,6 +25,8 @@ _IN_LINE = np.ones(256, bool)
 _IN_LINE[10] = False
 #: Widest band that fits a 64-bit word.
 MAX_EDITS = 31
+#: Bits of a line's hash that place it in the map of lines that met; the map takes 8 MB.
+MAP_BITS = 26
 
 
 def _lines(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, RangeHashes]:
@@ -153,6 +155,21 @@ def _keys(documents: DataFrame, edits: int, min_bytes: int) -> DataFrame:
     return documents.select("text").mapInArrow(find, "key long, line long, mark long, filed boolean")
 
 
+def _map_of(lines: DataFrame) -> np.ndarray:
+    """A bit for every first `MAP_BITS` bits that hashes in the column `line` begin with."""
+    word = F.shiftrightunsigned("line", 64 - MAP_BITS + 6).alias("word")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(line, {64 - MAP_BITS}) & 63 as int))").alias("bit")
+    found = lines.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _in_map(bits: np.ndarray, line: np.ndarray) -> np.ndarray:
+    place = line >> np.uint64(64 - MAP_BITS)
+    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def similar_pairs(documents: DataFrame, edits: int = 2, min_bytes: int = 36) -> DataFrame:
     """Pairs of different lines (`a`, `b`, hashes of their bytes) at most `edits` apart."""
     # Both sides of the join are the same table up to here, so that its shuffle is used twice.
@@ -162,6 +179,8 @@ def similar_pairs(documents: DataFrame, edits: int = 2, min_bytes: int = 36) ->
     met = keys.filter("filed").alias("a").join(keys.alias("b"), near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
     pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    # Few lines met another. The map keeps most others out of the shuffle, the join all.
+    met_map = documents.sparkSession.sparkContext.broadcast(_map_of(wanted))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,6 +188,8 @@ def similar_pairs(documents: DataFrame, edits: int = 2, min_bytes: int = 36) ->
                 start, end, _, _, hashes = _lines(texts)
                 long = end - start >= min_bytes
                 line, first = np.unique(hashes.of(start[long], end[long]), return_index=True)
+                met = _in_map(met_map.value, line)
+                line, first = line[met], first[met]
                 data = texts.data.tobytes()
                 found = [data[a:b] for a, b in zip(start[long][first].tolist(), end[long][first].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.array(found, pa.binary())], ["line", "bytes"])
