@@ -40,9 +40,41 @@ def decode_payload(payload: Column | str) -> Column:
     The parser stops after the first value and would accept anything behind it, so the payload
     is read as the content of an array that must have one element.
     """
-    p = col_or_name(payload)
-    values = F.from_json(F.concat(F.lit("["), p, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA), STRICT_JSON)
-    return F.when(F.size(values) == 1, values[0])
+    text = F.concat(F.lit("["), col_or_name(payload), F.lit("]"))
+    values = F.from_json(text, T.ArrayType(MESSAGE_SCHEMA), STRICT_JSON)
+
+    def checked(found: Column) -> Column:
+        message = found[0]
+        typed = F.when(_may_be_lenient(message), _of_declared_types(text, message)).otherwise(message)
+        return F.when(F.size(found) == 1, typed)
+
+    # The lambda names the parsed value, so that it is parsed once however often it is used.
+    return F.transform(F.array(values), checked)[0]
+
+
+def _may_be_lenient(message: Column) -> Column:
+    """Whether a field may come from another JSON type than its own: the parser turns booleans,
+    objects and arrays into text, and quoted "NaN" and "Infinity" into numbers."""
+    found = F.lit(False)
+    for field in MESSAGE_SCHEMA.fields:
+        value = message[field.name]
+        if field.dataType == T.StringType():
+            found = found | F.coalesce(value.isin("true", "false") | value.startswith("{") | value.startswith("["), F.lit(False))
+        elif field.dataType == T.DoubleType():
+            found = found | F.coalesce(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(False))
+    return found
+
+
+def _of_declared_types(text: Column, message: Column) -> Column:
+    """The message without the fields whose JSON type isn't the declared one."""
+    untyped = T.StructType([T.StructField(name, T.VariantType()) for name in FIELD_NAMES])
+    kinds = F.from_json(text, T.ArrayType(untyped), STRICT_JSON)[0]
+    fields = []
+    for field in MESSAGE_SCHEMA.fields:
+        kind = F.schema_of_variant(kinds[field.name])
+        wrong = kind.rlike("^(BOOLEAN|OBJECT|ARRAY)") if field.dataType == T.StringType() else kind == "STRING"
+        fields.append(F.when(~F.coalesce(wrong, F.lit(False)), message[field.name]).alias(field.name))
+    return F.struct(*fields)
 
 
 def is_json_object(payload: Column | str, fields: list[Column]) -> Column:

@@ -128,6 +128,22 @@ def test_payload_must_be_exactly_one_object(spark):
     assert [tuple(r)[1:] for r in decoded] == [("evt-1", 7.5), ("evt-1", 7.5), none, none, none, none, none, ("evt-1", None), none, none]
 
 
+def test_fields_of_other_json_types_are_null(spark):
+    """Payloads made up for the test: each has one field of a type the parser would convert."""
+    cases = [
+        ('{"event_id":true,"unit":"bar","value":1.5}', (None, "bar", 1.5)),
+        ('{"event_id":{"a":1},"unit":"true","value":NaN}', (None, "true", "nan")),
+        ('{"event_id":[1],"unit":"[1]","value":2}', (None, "[1]", 2.0)),
+        ('{"event_id":"evt-1","unit":"bar","value":"NaN"}', ("evt-1", "bar", None)),
+        ('{"event_id":"evt-1","unit":7,"value":"Infinity"}', ("evt-1", "7", None)),
+        ('{"event_id":"{x","unit":null,"value":NaN}', ("{x", None, "nan")),
+    ]
+    frame = spark.createDataFrame([(i, payload) for i, (payload, _) in enumerate(cases)], "i int, payload string")
+    rows = frame.select("i", decode_payload("payload").alias("m")).select("i", "m.event_id", "m.unit", "m.value").orderBy("i").collect()
+    found = [(r.event_id, r.unit, "nan" if r.value is not None and math.isnan(r.value) else r.value) for r in rows]
+    assert found == [want for _, want in cases]
+
+
 def test_event_time_allows_nothing_after_it(spark):
     frame = spark.createDataFrame([("2026-03-02T00:00:00Z\n",), ("2026-03-02T00:00:00Z",)], "t string")
     assert frame.select(parse_event_time("t").isNull()).collect() == [(True,), (False,)]
