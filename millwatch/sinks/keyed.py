@@ -12,13 +12,12 @@ batch id. So:
   into place only when its job commits;
 * the write history is a group-by over the batch ids.
 
-One writer per table. Readers pay a top-1 per key over all batches, so long-lived tables
-are compacted into a single base batch from time to time.
+One writer per table. Readers pay a top-1 per key over all batches, so reads and merges slow
+down as batches add up; batches are not compacted.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType

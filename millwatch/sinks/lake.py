@@ -38,10 +38,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
 
 
 def committed_version(spark: SparkSession, root: str) -> int | None:
-    """Greatest committed version of a versioned table, or None before the first commit."""
+    """Greatest committed version of a versioned table, or None before the first commit. A log
+    that exists but can't be read is an error, so that no committed version is overwritten."""
     try:
-        row = spark.read.parquet(f"{root}/{COMMITS}").agg(F.max("version")).first()
-    except AnalysisException:
+        row = spark.read.schema("version long").parquet(f"{root}/{COMMITS}").agg(F.max("version")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None or row[0] is None else int(row[0])
 

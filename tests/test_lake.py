@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from millwatch.plans import batch
@@ -22,6 +24,19 @@ def test_uncommitted_version_is_not_read(spark, scratch_dir):
     assert lake.read_current(spark, root).count() == 5
 
 
+def test_unreadable_commit_log_is_an_error(spark, scratch_dir):
+    """The log's content is made up for the test."""
+    root = os.path.join(scratch_dir, "t")
+    log = os.path.join(root, lake.COMMITS)
+    assert lake.committed_version(spark, root) is None
+    os.makedirs(log)
+    assert lake.committed_version(spark, root) is None  # a first commit that didn't finish
+    with open(os.path.join(log, "part-0.parquet"), "w") as file:
+        file.write("not a commit log")
+    with pytest.raises(Py4JJavaError):
+        lake.committed_version(spark, root)
+
+
 def test_compaction_keeps_rows_and_cuts_files(spark, scratch_dir):
     root = os.path.join(scratch_dir, "clean")
     # Many small files per date, as a stream of micro-batches leaves them.
