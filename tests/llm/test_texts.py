@@ -49,11 +49,25 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, r in found.items() if not r.n_hit}
 
 
-def test_benchmark_too_large_for_one_automaton(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "MAX_BENCHMARK_BYTES", 10)
-    rows = spark.createDataFrame([(1, "more than ten bytes")], "item_id long, text string")
-    with pytest.raises(ValueError, match="bytes"):
-        decontaminate.find_passages(rows.withColumnRenamed("item_id", "doc_id"), rows)
+def test_benchmark_of_many_megabytes(spark):
+    draw = random.Random(3)
+    items = [(i, " ".join(f"{draw.getrandbits(40):x}" for _ in range(100_000))) for i in range(9)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sum(len(text) for _, text in items) > 8 << 20
+    texts = ["x " + " ".join(text.split()[k : k + 12]) for _, text in items for k in (0, 50_045, 99_988)] + ["x " * 20]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_passages(documents, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.item_ids) for r in found] == [(12, [str(i)]) for i in range(9) for _ in range(3)] + [(0, [])]
+
+
+def test_passages_across_automata(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    rows = spark.createDataFrame([("1", " ".join(words))], "item_id string, text string")
+    monkeypatch.setattr(decontaminate, "AUTOMATON_PIECES", 1)
+    benchmark = decontaminate._cut(rows.toArrow(), 10)
+    text = next(decontaminate.text_slices(decontaminate.pa.array(["a " + " ".join(words[20:380]) + " b"])))
+    counts, found = decontaminate._search(text, benchmark, 10)
+    assert (counts.tolist(), decontaminate._joined(found[0][0]), found[0][1]) == ([362], [(1, 361)], {"1"})
 
 
 def test_licences(spark):
