@@ -173,6 +173,13 @@ def test_quality(spark):
     assert perplexity_filter.judge_quality(documents, documents.select("doc_id").filter("false")).filter("not kept").count() == 0
 
 
+def test_texts_above_the_quantile_go(spark):
+    rows = labelled_texts(5, 200)
+    documents = spark.createDataFrame([(i, t, "aa") for i, t, _ in rows], "doc_id long, text string, lang string")
+    judged = perplexity_filter.judge_quality(documents, documents, quantile=0.5)
+    assert judged.filter("kept").count() == 100
+
+
 def test_smoothed_model_is_a_distribution(spark):
     texts = spark.createDataFrame([("the cat sat on the mat. " * 20,), ("Über 12 cats",)], "text string")
     model = np.exp(perplexity_filter.smoothed_model(perplexity_filter.count_ngrams(texts)).astype(float))
