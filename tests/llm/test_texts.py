@@ -180,6 +180,14 @@ def test_texts_above_the_quantile_go(spark):
     assert judged.filter("kept").count() == 100
 
 
+def test_all_trusted_texts_count(spark):
+    # Each of the 30 rare languages has a single trusted text, which sets its threshold.
+    rare = F.when(F.col("id") < 30, F.concat(F.lit("rare"), "id")).otherwise("common")
+    documents = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.hex(F.xxhash64("id"))).alias("text"), rare.alias("lang"))
+    judged = perplexity_filter.judge_quality(documents, documents).filter("lang <> 'common'").collect()
+    assert len(judged) == 30 and all(r.threshold == r.perplexity for r in judged)
+
+
 def test_smoothed_model_is_a_distribution(spark):
     texts = spark.createDataFrame([("the cat sat on the mat. " * 20,), ("Über 12 cats",)], "text string")
     model = np.exp(perplexity_filter.smoothed_model(perplexity_filter.count_ngrams(texts)).astype(float))
