@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from millwatch.llm import decontaminate, jobs, line_dedup, mixing, ngram_join, perplexity_filter
 from millwatch.llm.tables import stored
 
-#: How often a line must occur before its repeats are taken out. Smaller groups are mostly
-#: copies of whole documents, which the next stage handles as such.
-COMMON_LINE = 10
-
 #: Shares of tokens after mixing; texts of poor quality are gone by then.
 MIX = {"clean": 0.95, "toxic": 0.05}
 
@@ -27,9 +23,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return perplexity_filter.judge_quality(docs, trusted).filter("kept").select(docs.columns)
 
 
-def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that are common in the corpus out of all documents but the first."""
-    return line_dedup.without_repeated_lines(docs, min_count=COMMON_LINE)
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take lines that occur more than once in the corpus out of all places but the first."""
+    return line_dedup.without_repeated_lines(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +51,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality", keep_good_text),
-    ("line dedup", drop_common_lines),
+    ("line dedup", drop_repeated_lines),
     ("near duplicates", keep_one_of_each),
     ("decontamination", drop_benchmark_leaks),
     ("mixing", mix_domains),

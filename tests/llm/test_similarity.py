@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from millwatch.llm import line_dedup, ngram_join, vector_join
 from millwatch.llm.graph import components
 
@@ -137,6 +138,14 @@ def test_repeated_lines(spark):
             assert left[d].text == (text if not drop[d] else "\n".join(kept)) and left[d].number == 7
 
 
+def test_pipeline_keeps_a_shared_passage_once(spark):
+    shared = "this passage stands in two documents that differ otherwise"
+    own = ["the first document goes on about rivers and their fish", "while the second one tells of mountains, snow and sledges"]
+    documents = spark.createDataFrame([(i, f"{text}\n{shared}") for i, text in enumerate(own)], "doc_id long, text string")
+    left = dict(map(tuple, dict(corpus_pipeline.STAGES)["line dedup"](spark, documents, "").collect()))
+    assert left == {0: f"{own[0]}\n{shared}", 1: own[1]}
+
+
 def test_vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(30, 16))
