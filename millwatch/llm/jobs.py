@@ -8,7 +8,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.llm import byte_language, decontaminate, lattice_score, licenses, line_dedup, mixing, ngram_join, perplexity_filter, vector_join
+from millwatch.llm import (
+    byte_language,
+    decontaminate,
+    lattice_score,
+    lexical_search,
+    licenses,
+    line_dedup,
+    mixing,
+    ngram_join,
+    perplexity_filter,
+    vector_graph,
+    vector_join,
+    whitening,
+)
+from millwatch.llm.tables import stored
 
 #: Share of the tokens that each domain should have after mixing.
 DOMAIN_TARGETS = {"clean": 0.88, "poor": 0.06, "toxic": 0.06}
@@ -94,3 +108,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = byte_language.train_language_model(documents.filter(id_bucket(5) != 0))
     found = byte_language.detect_language(documents, network)
     return found.select("doc_id", (id_bucket(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 embeddings closest to every fiftieth one, found in a graph index of all of them."""
+    embeddings = table(spark, data_dir, "embeddings")
+    index = stored(vector_graph.index_vectors(embeddings), "vector-index")
+    return vector_graph.search_index(index, embeddings.filter("vec_id % 50 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its 8 main directions, one row per direction, at unit variance."""
+    embeddings = table(spark, data_dir, "embeddings")
+    fitted = whitening.fit_whitening(embeddings, components=8)
+    shares = F.array(*map(F.lit, fitted.explained.tolist()))
+    turned = whitening.whiten(embeddings, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return turned.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("place")].cast("double").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return lexical_search.search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
