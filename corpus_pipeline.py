@@ -41,11 +41,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its `rate` and the number of `copies` to train on, the rate rounded up
-    or down by a hash of the id; documents with no copy go."""
+    or down by a hash of the id; documents with no copy go. Columns of these names are replaced."""
     labels = jobs.labelled_domains(jobs.table(spark, sf_dir, "labels"))
     rates = mixing.fit_rates(docs, labels, MIX).select("doc_id", "rate")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     rates = rates.withColumn("copies", F.floor(F.col("rate") + chance)).filter("copies > 0")
+    docs = docs.drop("rate", "copies")
     return docs.join(rates, "doc_id").select(*docs.columns, "rate", "copies")
 
 
