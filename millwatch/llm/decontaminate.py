@@ -103,7 +103,7 @@ def _search(texts: TextSlice, benchmark: _Benchmark, width: int) -> tuple[np.nda
                 ranges, ids = found.setdefault(row, ([], set()))
                 ids.update(owners)
                 if ranges and ranges[-1][0] <= first <= ranges[-1][1]:
-                    first = ranges.pop()[0]
+                    first, last = ranges[-1][0], max(ranges.pop()[1], last)
                 ranges.append((first, last))
     return words.counts(), found
 

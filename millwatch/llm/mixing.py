@@ -7,6 +7,7 @@ least squares, so that the expected tokens of every domain match their targets.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from millwatch.llm.text import TextSlice, find_words, text_slices
 from millwatch.workspace import work_root
 
+log = logging.getLogger(__name__)
+
 #: Buckets of hashed words, followed by buckets of the last two bytes of words.
 WORD_BUCKETS = 1 << 14
 END_BUCKETS = 1 << 12
@@ -67,7 +70,7 @@ class DomainClassifier:
         for _ in range(steps):
             error = (self.posteriors(n, text, feature) - truth) / n
             change = np.stack([np.bincount(feature, error[text, k], len(self.weights)) for k in range(len(self.domains))], axis=1)
-            change += 1e-4 * self.weights
+            change = change + 1e-4 * self.weights  # whole numbers without any telling feature
             seen += change**2
             self.weights -= rate * change / np.sqrt(seen)
             self.bias -= error.sum(axis=0)
@@ -111,7 +114,7 @@ def fit_rates(
     of the tokens (words) now in the documents; shares may add up to more or less than 1.
     Returns one row per document: `n_tokens`, `domains` (probability of each target domain in
     their sorted order) and `rate`, 0 or more. Rates start from 1 and move only as far as the
-    targets ask. Without labels all domains are equally likely. Without tokens all rates are 1.
+    targets ask; if they have not met them after `max_steps` steps, a warning is logged. Without labels all domains are equally likely. Without tokens all rates are 1.
     """
     spark = documents.sparkSession
     work_root(spark)
@@ -170,6 +173,8 @@ def fit_rates(
             next_pace, last_error = (1 + np.sqrt(1 + 4 * pace**2)) / 2, size
             steps.append((length * weight * error, (pace - 1) / next_pace))
             pace = next_pace
+        else:
+            log.warning("after %s steps the domains %s are off their target shares by up to %.4f", max_steps, domains, np.abs(error).max())
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
