@@ -5,6 +5,9 @@ shorter one is cut into, in nearly the same place. So every line is filed under
 segments and looks for those of lines as long as itself or slightly shorter. Lines that meet
 are verified with an edit distance that keeps a narrow band of its table in the bits of one
 word, for many pairs at a time.
+
+Groups of near copies never cost all their pairs. Lines that meet under a segment are first
+compared with its most common line, and after that only lines that are not yet in one group.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.graph import components
+from millwatch.llm.prefilter import in_map, map_of
 from millwatch.llm.tables import stored
 from millwatch.llm.text import EXACT_VALUES, RangeHashes, TextSlice, find_words, mix, text_slices
 from millwatch.workspace import work_root
@@ -25,8 +29,8 @@ _IN_LINE = np.ones(256, bool)
 _IN_LINE[10] = False
 #: Widest band that fits a 64-bit word.
 MAX_EDITS = 31
-#: Bits of a line's hash that place it in the map of lines that met; the map takes 8 MB.
-MAP_BITS = 26
+#: Lines that a task remembers to file each of them once.
+LINES_REMEMBERED = 1 << 20
 
 
 def _lines(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, RangeHashes]:
@@ -123,110 +127,138 @@ def _plain_distance(a: bytes, b: bytes) -> int:
     return row[-1]
 
 
-def _keys(documents: DataFrame, edits: int, min_bytes: int) -> DataFrame:
+def edits_allowed(length: np.ndarray, edits: int, bytes_per_edit: int) -> np.ndarray:
+    """How far a line may be from another at least as long: one edit for each `bytes_per_edit`
+    bytes, up to `edits`."""
+    return np.minimum(length // bytes_per_edit, edits)
+
+
+def _keys(documents: DataFrame, edits: int, bytes_per_edit: int) -> DataFrame:
     """Keys under which lines are filed (`filed`) or look for others, with the line's hash."""
-    looks = probes(edits)
+    looks = [(allowed, *look) for allowed in range(1, edits + 1) for look in probes(allowed)]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
                 start, end, _, _, hashes = _lines(texts)
-                long = end - start >= min_bytes
+                long = end - start >= bytes_per_edit
                 start, end = start[long], end[long]
                 line, first = np.unique(hashes.of(start, end), return_index=True)
                 mark = _marks(texts.data, start, end)[first]
                 start, length = start[first], (end - start)[first]
-                keys, filed = [], []
-                for less, segment, shift in looks:
-                    place, size = _segment(length - less, segment, edits)
-                    at = start + place + shift
-                    keys.append(mix(hashes.of(at, at + size) + (length - less).astype(np.uint64) * np.uint64(64) + np.uint64(segment)))
-                    filed.append(np.full(len(line), less == 0 and shift == 0))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(keys).view(np.int64)),
-                        pa.array(np.tile(line.view(np.int64), len(looks))),
-                        pa.array(np.tile(mark, len(looks))),
-                        pa.array(np.concatenate(filed)),
-                    ],
-                    ["key", "line", "mark", "filed"],
-                )
+                # A task files each line once, so that common lines don't fill the shuffle.
+                place = np.searchsorted(known, line)
+                new = np.append(known, np.uint64(0))[place] != line
+                line, mark, start, length = line[new], mark[new], start[new], length[new]
+                if len(known) < LINES_REMEMBERED:
+                    known = np.insert(known, place[new], line)
+                found = []
+                for allowed, less, segment, shift in looks:
+                    of = np.flatnonzero(edits_allowed(length - less, edits, bytes_per_edit) == allowed)
+                    other = length[of] - less
+                    place, size = _segment(other, segment, allowed)
+                    at = start[of] + place + shift
+                    key = mix(hashes.of(at, at + size) + other.astype(np.uint64) * np.uint64(64) + np.uint64(segment))
+                    found.append((key.view(np.int64), line[of].view(np.int64), mark[of], np.full(len(of), less == 0 and shift == 0)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "line", "mark", "filed"])
 
     return documents.select("text").mapInArrow(find, "key long, line long, mark long, filed boolean")
 
 
-def _map_of(lines: DataFrame) -> np.ndarray:
-    """A bit for every first `MAP_BITS` bits that hashes in the column `line` begin with."""
-    word = F.shiftrightunsigned("line", 64 - MAP_BITS + 6).alias("word")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(line, {64 - MAP_BITS}) & 63 as int))").alias("bit")
-    found = lines.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bits.view(np.uint64)
-
-
-def _in_map(bits: np.ndarray, line: np.ndarray) -> np.ndarray:
-    place = line >> np.uint64(64 - MAP_BITS)
-    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
-def similar_pairs(documents: DataFrame, edits: int = 2, min_bytes: int = 36) -> DataFrame:
-    """Pairs of different lines (`a`, `b`, hashes of their bytes) at most `edits` apart."""
-    # Both sides of the join are the same table up to here, so that its shuffle is used twice.
-    # Of two lines filed under one key, one finds the other.
-    keys = _keys(documents, edits, min_bytes).repartition("key").groupBy("key", "line").agg(F.max("filed").alias("filed"), F.max("mark").alias("mark"))
-    near = F.expr(f"a.key = b.key and a.line <> b.line and (not b.filed or a.line < b.line) and bit_count(a.mark ^ b.mark) <= {4 * edits}")
-    met = keys.filter("filed").alias("a").join(keys.alias("b"), near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    # Few lines met another. The map keeps most others out of the shuffle, the join all.
-    met_map = documents.sparkSession.sparkContext.broadcast(_map_of(wanted))
+def _line_bytes(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`line` and `bytes` of the lines whose hashes are in the column `line` of `wanted`."""
+    # Few lines are wanted. The map keeps most others out of the shuffle, the join all.
+    shared = documents.sparkSession.sparkContext.broadcast(map_of(wanted.select("line")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(0)):
                 start, end, _, _, hashes = _lines(texts)
-                long = end - start >= min_bytes
-                line, first = np.unique(hashes.of(start[long], end[long]), return_index=True)
-                met = _in_map(met_map.value, line)
+                line, first = np.unique(hashes.of(start, end), return_index=True)
+                met = in_map(shared.value, line)
                 line, first = line[met], first[met]
                 data = texts.data.tobytes()
-                found = [data[a:b] for a, b in zip(start[long][first].tolist(), end[long][first].tolist())]
+                found = [data[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.array(found, pa.binary())], ["line", "bytes"])
 
     lines = documents.select("text").mapInArrow(read, "line long, bytes binary").join(wanted, "line", "left_semi")
-    lines = stored(lines.groupBy("line").agg(F.first("bytes").alias("bytes")), "met-lines")
+    return lines.groupBy("line").agg(F.first("bytes").alias("bytes"))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, edits: int, bytes_per_edit: int) -> DataFrame:
+    """Of pairs of lines (`a`, `b`), those within the edits that their shorter line allows."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = batch.column("bytes_a").to_pylist(), batch.column("bytes_b").to_pylist()
-            order = sorted(range(len(a)), key=lambda i: len(b[i]))  # pairs that end together
-            low = 0
-            while low < len(order):
-                at = order[low : low + max(1, (1 << 22) // (len(b[order[low]]) + 1))][:4096]
-                while len(at) > 1 and len(at) * len(b[at[-1]]) > 1 << 23:
-                    at = at[: len(at) // 2]
-                keep = edit_distance_within([a[i] for i in at], [b[i] for i in at], edits)
-                yield batch.select(["a", "b"]).take(pa.array(np.array(at)[keep], pa.int64()))
-                low += len(at)
-
-    sides = [lines.select(F.col("line").alias(s), F.col("bytes").alias(f"bytes_{s}")) for s in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(verify, "a long, b long")
-
-
-def find_repeated_lines(documents: DataFrame, edits: int = 2, min_bytes: int = 36, min_count: int = 2) -> DataFrame:
+            shorter = np.array([min(len(x), len(y)) for x, y in zip(a, b)], np.int64)
+            allowed = edits_allowed(shorter, edits, bytes_per_edit)
+            for most in np.unique(allowed).tolist():
+                order = np.flatnonzero(allowed == most)
+                order = order[np.argsort(shorter[order], kind="stable")].tolist()  # pairs that end together
+                low = 0
+                while low < len(order):
+                    at = order[low : low + max(1, (1 << 22) // (len(b[order[low]]) + 1))][:4096]
+                    while len(at) > 1 and len(at) * len(b[at[-1]]) > 1 << 23:
+                        at = at[: len(at) // 2]
+                    keep = edit_distance_within([a[i] for i in at], [b[i] for i in at], most)
+                    yield batch.select(["a", "b"]).take(pa.array(np.array(at)[keep], pa.int64()))
+                    low += len(at)
+
+    a, b = (lines.select(F.col("line").alias(s), F.col("bytes").alias(f"bytes_{s}")) for s in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(verify, "a long, b long")
+
+
+def similar_lines(documents: DataFrame, edits: int = 2, bytes_per_edit: int = 12) -> DataFrame:
+    """Groups of different lines that are alike, as `node` (hash of a line's bytes) and `component`."""
+    if not edits:
+        return documents.sparkSession.createDataFrame([], "node long, component long")
+    # A shuffle by key serves both the choice of leaders and the rows that follow them.
+    keys = _keys(documents, edits, bytes_per_edit).repartition("key").groupBy("key", "line").agg(F.max("filed").alias("filed"), F.max("mark").alias("mark"), F.count("*").alias("n"))
+    # One number, as it takes a hash aggregate: filed lines first, then those found by most tasks.
+    turn = F.expr("if(filed, 1L << 62, 0L) + (least(n, 1L << 20) << 41) + shiftrightunsigned(xxhash64(line, key), 23)")
+    leaders = keys.groupBy("key").agg(F.count("*").alias("lines"), F.max("filed").alias("found"), F.max_by("line", turn).alias("leader"), F.max_by("mark", turn).alias("leader_mark"))
+    met = stored(keys.drop("n").join(leaders.filter("lines > 1 and found").drop("lines", "found"), "key"), "met-lines")
+    lines = stored(_line_bytes(documents, met.select("line").distinct()), "line-bytes")
+
+    near = F.expr(f"line <> leader and bit_count(mark ^ leader_mark) <= {4 * edits}")
+    led = met.filter(near).select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct()
+    links = _verified(led, lines, edits, bytes_per_edit).checkpoint()
+
+    placed = met.select("key", "line", "filed", "mark").join(components(links).withColumnRenamed("node", "line"), "line", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "line"))
+    counted = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
+    main = counted.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
+    placed = stored(placed.join(main.filter("groups > 1").drop("groups"), "key"), "open-lines")
+    # Every pair of two groups has a side outside the key's largest group.
+    a, b = placed.filter("component <> main").alias("a"), placed.alias("b")
+    pairs = a.join(
+        b,
+        F.expr(
+            "a.key = b.key and a.component <> b.component and (b.component = b.main or a.line < b.line) "
+            f"and (a.filed or b.filed) and bit_count(a.mark ^ b.mark) <= {4 * edits}"
+        ),
+    ).select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b"))
+    more = _verified(stored(pairs.distinct(), "line-pairs"), lines, edits, bytes_per_edit)
+    return components(links.unionByName(more))
+
+
+def find_repeated_lines(documents: DataFrame, edits: int = 2, bytes_per_edit: int = 12, min_count: int = 2) -> DataFrame:
     """Lines to drop from each document because they repeat an earlier one.
 
     `documents` needs `doc_id` and `text`; other columns are ignored. Lines end at line feeds;
-    empty ones are never dropped. Lines are alike if equal, or if they have at least
-    `min_bytes` UTF-8 bytes and a chain of lines, each at most `edits` byte edits from the next,
-    joins them. Of alike lines that occur at least `min_count` times in all only the first
+    empty ones are never dropped. Lines are alike if equal, or if a chain of lines joins them,
+    each at most `edits` byte edits from the next and at most one for every `bytes_per_edit`
+    UTF-8 bytes of the shorter one. Of alike lines that occur at least `min_count` times in all only the first
     stays, by document id and place. Returns one row per document: `n_lines` that aren't empty,
     `n_repeated` and `repeated`, the numbers of the lines to drop, from 0. A null or empty
     text has none.
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must be from 0 to {MAX_EDITS}")
+    if bytes_per_edit < 2:
+        raise ValueError("bytes_per_edit must be 2 or more, for every segment to hold a byte")
     work_root(documents.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +269,7 @@ def find_repeated_lines(documents: DataFrame, edits: int = 2, min_bytes: int = 3
                 yield pa.RecordBatch.from_arrays([ids, pa.array(number), pa.array(hashes.of(start, end).view(np.int64))], ["doc_id", "number", "line"])
 
     lines = stored(documents.select("doc_id", "text").mapInArrow(read, "doc_id long, number long, line long"), "lines")
-    groups = components(similar_pairs(documents, edits, min_bytes))
+    groups = similar_lines(documents, edits, bytes_per_edit)
     kinds = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     kinds = kinds.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("kind", F.coalesce("component", "line"))
     whole = kinds.groupBy("kind").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
