@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.graph import components
+from millwatch.llm.prefilter import likely_rows
 from millwatch.llm.tables import stored
 from millwatch.llm.text import find_words, mix, shingles, text_slices
 from millwatch.workspace import work_root
@@ -85,11 +86,13 @@ def most_shared(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
 
 
 def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document with words: set size and key, min-hashes, bitmap and its first shingles."""
+    """Per document with words: set size and key, min-hashes, bitmaps and its first shingles, which
+    only the first of a task's copies carries."""
     levels = documents.sparkSession.sparkContext.broadcast(frequency_levels(documents, width))
     seeds = mix(np.arange(1, LEADERS + 1, dtype=np.uint64))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed: set[int] = set()
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 runs, owner = shingles(find_words(texts), width)
@@ -102,12 +105,13 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
                         continue
                     members, at = np.unique(runs[low:high], return_index=True)
                     n = len(members)
-                    first = n + (-percent * n // 100) + 1
+                    key = int(mix(members + np.uint64(n)).sum(dtype=np.uint64).astype(np.int64))
+                    first = n + (-percent * n // 100) + 1 if key not in signed else 0
+                    signed.add(key)
                     order = ranks[low:high][at]
-                    prefix = np.partition(order, first - 1)[:first] if first < n else order
-                    key = mix(members + np.uint64(n)).sum(dtype=np.uint64).astype(np.int64)
+                    prefix = np.partition(order, first - 1)[:first] if 0 < first < n else order[:first]
                     leaders = [int(mix(members ^ s).min().astype(np.int64)) for s in seeds]
-                    rows.append((batch.column(0)[texts.first + i].as_py(), n, int(key), leaders, bitmap(members), marks(members), prefix.astype(np.int64)))
+                    rows.append((batch.column(0)[texts.first + i].as_py(), n, key, leaders, bitmap(members), marks(members), prefix.astype(np.int64)))
                 columns = list(zip(*rows)) or [[]] * 7
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n", "key", "leaders", "bits", "marks", "prefix"])
@@ -136,19 +140,24 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["shingle", "key"])
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of pairs of nodes (`a`, `b`), those similar enough: bitmaps first, then the sets."""
+def _may_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Of pairs of nodes (`a`, `b`), those whose bitmaps don't rule out a link, with the highest
+    similarity that these allow (`bound`)."""
 
-    def both(table: DataFrame, *columns: str) -> DataFrame:
-        sides = [table.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab"]
-        return pairs.join(sides[0], "a").join(sides[1], "b")
-
-    def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_a, n_b, bits_a, bits_b = (batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b"))
-            most = [most_shared(*x) for x in zip(bits_a, bits_b, n_a, n_b)]
-            keep = [100 * o >= percent * (x + y - o) for o, x, y in zip(most, n_a, n_b)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            most = np.array([most_shared(*x) for x in zip(bits_a, bits_b, n_a, n_b)], np.int64)
+            union = np.array(n_a, np.int64) + np.array(n_b, np.int64) - most
+            batch = batch.select(["a", "b"]).append_column("bound", pa.array(most / np.maximum(union, 1)))
+            yield batch.filter(pa.array(100 * most >= percent * union))
+
+    a, b = (nodes.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "bits")]) for s in "ab")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(compare, "a long, b long, bound double")
+
+
+def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of pairs of nodes (`a`, `b`), those whose sets are similar enough."""
 
     def members(column: pa.Array) -> list[np.ndarray]:
         sets = []
@@ -157,7 +166,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
             sets += [np.unique(x) for x in np.split(runs, np.searchsorted(owner, np.arange(1, len(part))))]
         return sets
 
-    def do_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for low in range(0, len(whole), 200):
                 batch = whole.slice(low, 200)
@@ -167,8 +176,25 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
                     keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = both(nodes, "n", "bits").mapInArrow(may_link, "a long, b long")
-    return both(texts, "text").select("a", "b", "text_a", "text_b").mapInArrow(do_link, "a long, b long")
+    pairs = stored(pairs.select("a", "b"), "near-pairs")
+    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
+    texts = stored(likely_rows(documents.select("doc_id", "text"), wanted, "doc_id"), "near-texts")
+    a, b = (texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+
+def _leader_pairs(known: DataFrame, percent: int) -> DataFrame:
+    """Pairs (`a`, `b`) that put most near copies into one group: each node with the leader whose
+    bitmap is closest to its own, and the leaders of larger groups with one another."""
+    hashed = known.select("node", F.posexplode("leaders").alias("turn", "value"))
+    # A new leader each turn: a copy too far from one may be close to another.
+    leaders = hashed.groupBy("turn", "value").agg(F.min_by("node", F.xxhash64("node", "turn")).alias("leader"), F.count("*").alias("size")).filter("size > 1")
+    led = hashed.join(leaders, ["turn", "value"]).filter("leader <> node").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    led = stored(_may_link(led, known, percent), "led-nodes")
+    closest = led.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))
+    among_leaders = led.join(leaders.filter("size > 2").select(F.col("leader").alias("a")), "a", "left_semi")
+    pairs = closest.unionByName(among_leaders.select("a", "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -176,11 +202,13 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     `documents` needs `doc_id` (long) and `text`; other columns are ignored. A set holds the
     different runs of `width` words (between white space, A-Z as a-z), or all words as one if
-    there are fewer. Returns one row per document: `n_shingles`, the size of its set, and
+    there are fewer. Returns one row per `doc_id`: `n_shingles`, the size of its set, and
     `component_id`, the smallest `doc_id` that it reaches over links, itself included. A null
-    or blank text has no shingles and no links. Shingles are compared by 64-bit hashes.
+    or blank text has no shingles and no links. Repeated rows count once, rows without `doc_id`
+    not at all. Shingles are compared by 64-bit hashes.
     """
     work_root(documents.sparkSession)
+    documents = documents.filter("doc_id is not null")
     signed = stored(_signatures(documents, width, percent), "shingle-sets")
     nodes = stored(signed.groupBy("key", "n").agg(F.min("doc_id").alias("node")), "shingle-nodes")
     met = signed.select(F.explode("prefix").alias("shingle"), "key").repartition("shingle").sortWithinPartitions("shingle", "key")
@@ -193,20 +221,15 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
         .select("node", "key", "n", "leaders", "bits", "marks"),
         "met-nodes",
     )
-    texts = stored(documents.select("doc_id", "text").join(known.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node"), "met-texts")
-
-    hashed = known.select("node", F.posexplode("leaders").alias("turn", "value"))
-    # A new leader each turn: a copy too far from one may be close to another.
-    leaders = hashed.groupBy("turn", "value").agg(F.min_by("node", F.xxhash64("node", "turn")).alias("leader"))
-    led = hashed.join(leaders, ["turn", "value"]).filter("leader <> node").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
-    links = _links(led, known, texts, width, percent).checkpoint()
+    links = _links(_leader_pairs(known, percent), documents, width, percent).checkpoint()
 
     groups = components(links)
-    grouped = known.select("node", "key", "n", "marks").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = met.join(grouped, "key").select("shingle", "node", "n", "component", "marks")
+    grouped = known.select("node", "key", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = met.join(grouped, "key").select("shingle", "node", "n", "component")
     counted = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = counted.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
-    placed = stored(placed.join(main.filter("groups > 1"), "shingle").drop("groups"), "open-shingles")
+    open_rows = placed.join(main.filter("groups > 1"), "shingle").drop("groups")
+    placed = stored(open_rows.join(known.select("node", "marks"), "node"), "open-shingles")
     # Every pair of two groups has a side outside the shingle's largest group.
     differing = " + ".join(f"bit_count(a.marks[{i}] ^ b.marks[{i}])" for i in range(MARKS))
     a, b = placed.filter("component <> main").alias("a"), placed.alias("b")
@@ -218,10 +241,10 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
             f"and {100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)"
         ),
     ).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-    more = _links(open_pairs.distinct(), known, texts, width, percent)
+    more = _links(_may_link(open_pairs.distinct(), known, percent), documents, width, percent)
     groups = components(links.unionByName(more))
 
     labels = nodes.join(groups, "node", "left").select("key", "n", F.coalesce("component", "node").alias("component_id"))
-    sized = signed.select("doc_id", "key", "n").join(labels, ["key", "n"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    ids = documents.select("doc_id")
+    sized = signed.select("doc_id", "key", "n").join(labels, ["key", "n"]).groupBy("doc_id").agg(F.max("n").alias("n_shingles"), F.min("component_id").alias("component_id"))
+    ids = documents.select("doc_id").distinct()
     return ids.join(sized, "doc_id", "left").select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
