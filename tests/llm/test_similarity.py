@@ -111,7 +111,7 @@ def test_banded_distance(edits):
 def test_repeated_lines(spark):
     draw, lines = random.Random(5), []
     for _ in range(220):
-        fresh = bytes(draw.choices(b"abc ", k=draw.choice([10, 40, 60, 80])))
+        fresh = bytes(draw.choices(b"abc ", k=draw.choice([10, 13, 24, 35, 40, 60, 80])))
         lines.append(edited(draw, draw.choice(lines), draw.randint(0, 3)) if lines and draw.random() < 0.5 else fresh)
     texts = ["\n".join(x.decode() for x in lines[i : i + 4]) for i in range(0, 220, 4)] + [None, "", "\n\n", "ß" * 30 + "\n" + "ß" * 29 + "s"]
     documents = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, number int")
@@ -119,14 +119,14 @@ def test_repeated_lines(spark):
 
     places = [(d, i, x.encode()) for d, t in enumerate(texts) for i, x in enumerate((t or "").split("\n")) if x]
     kinds = sorted({x for *_, x in places})
-    long = [x for x in kinds if len(x) >= 36]
-    links = [(x, y) for i, x in enumerate(long) for y in long[:i] if abs(len(x) - len(y)) <= 2 and line_dedup._plain_distance(x, y) <= 2]
+    near = [(x, y, min(2, len(x) // 12, len(y) // 12)) for i, x in enumerate(kinds) for y in kinds[:i] if abs(len(x) - len(y)) <= 2]
+    links = [(x, y) for x, y, edits in near if edits and line_dedup._plain_distance(x, y) <= edits]
     label, seen, drop = grouped(links, kinds), set(), {d: [] for d in range(len(texts))}
     for d, i, x in places:
         if label[x] in seen:
             drop[d].append(i)
         seen.add(label[x])
-    assert len(links) > 10
+    assert len(links) > 10 and any(len(x) < 36 for x, _ in links)
     assert found == {d: (sum(p[0] == d for p in places), drop[d]) for d in drop}
 
     left = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents).collect()}
@@ -138,6 +138,17 @@ def test_repeated_lines(spark):
             assert left[d].text == (text if not drop[d] else "\n".join(kept)) and left[d].number == 7
 
 
+def test_many_near_copies_of_a_line_cost_few_pairs(spark, monkeypatch):
+    draw, compared = random.Random(8), []
+    base = bytes(draw.choices(b"abcdefgh ", k=70))
+    lines = [base] * 3 + [edited(draw, base, draw.randint(1, 2)) for _ in range(400)]
+    documents = spark.createDataFrame([(i, x.decode()) for i, x in enumerate(lines)], "doc_id long, text string")
+    verified = line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    assert sorted(r.n_repeated for r in line_dedup.find_repeated_lines(documents).collect()) == [0] + [1] * 402
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_pipeline_keeps_a_shared_passage_once(spark):
     shared = "this passage stands in two documents that differ otherwise"
     own = ["the first document goes on about rivers and their fish", "while the second one tells of mountains, snow and sledges"]
@@ -146,6 +157,13 @@ def test_pipeline_keeps_a_shared_passage_once(spark):
     assert left == {0: f"{own[0]}\n{shared}", 1: own[1]}
 
 
+def test_repeated_document_rows_count_once(spark):
+    text = " ".join(map(str, range(40)))
+    rows = [(1, text), (1, text), (2, text + " more"), (3, None), (3, None), (None, text)]
+    found = ngram_join.group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_shingles) for r in found) == [(1, 1, 36), (2, 1, 37), (3, 3, 0)]
+
+
 def test_vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(30, 16))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from millwatch.llm import byte_language, decontaminate, jobs, lattice_score, licenses, mixing, perplexity_filter, preferences
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -70,6 +71,15 @@ def test_passages_across_automata(spark, monkeypatch):
     assert (counts.tolist(), decontaminate._joined(found[0][0]), found[0][1]) == ([362], [(1, 361)], {"1"})
 
 
+def test_overlapping_items_in_different_automata(spark, monkeypatch):
+    words = [f"w{i}" for i in range(40)]
+    rows = spark.createDataFrame([("1", " ".join(words)), ("2", " ".join(words[5:20]))], "item_id string, text string")
+    monkeypatch.setattr(decontaminate, "AUTOMATON_PIECES", 1)
+    text = next(decontaminate.text_slices(decontaminate.pa.array([" ".join(words)])))
+    _, found = decontaminate._search(text, decontaminate._cut(rows.toArrow(), 10), 10)
+    assert (decontaminate._joined(found[0][0]), found[0][1]) == ([(0, 40)], {"1", "2"})
+
+
 def test_licences(spark):
     texts = [
         None, "", "Under the MIT License. Under the  mit-license!", "Apache License, Version 2.0 and CC BY-NC 4.0",
@@ -208,6 +218,20 @@ def test_mixing(spark):
     assert [r.rate for r in empty] == [1.0, 1.0]
 
 
+def test_mixing_with_two_labels(spark):
+    documents = spark.createDataFrame([(i, f"a few words {i}") for i in range(6)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, "a"), (1, "b")], "doc_id long, domain string")
+    found = mixing.fit_rates(documents, labels, {"a": 0.5, "b": 0.5}).collect()
+    assert [round(r.rate, 2) for r in found] == [1.0] * 6
+
+
+def test_mixing_stage_replaces_a_column_named_rate(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    documents = jobs.table(spark, data, "documents").withColumn("rate", F.lit("mine"))
+    mixed = corpus_pipeline.mix_domains(spark, documents, data)
+    assert mixed.columns == [*documents.columns[:-1], "rate", "copies"] and mixed.filter("rate < 0 or copies < 1").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_jobs_return_a_row_for_each_document(spark, folder):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
