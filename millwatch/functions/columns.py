@@ -21,6 +21,12 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # ISO-8601 event time accepted on the wire: date, 'T', time, optional fraction, then 'Z' or +hh:mm / -hh:mm.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
+# Text of a JSON number.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+# Put behind each payload to see whether the parser read all of it; messages don't hold it.
+END_MARK = "end of payload"
+
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Unit implied by each measure type.
@@ -38,42 +44,54 @@ def decode_payload(payload: Column | str) -> Column:
     not one JSON object yields NULL in every field. Parsing is Jackson-based and JVM-side.
 
     The parser stops after the first value and would accept anything behind it, so the payload
-    is read as the content of an array that must have one element.
+    is read as the first of two elements of an array, the second of which must be the mark put there.
     """
-    text = F.concat(F.lit("["), col_or_name(payload), F.lit("]"))
+    text = _with_end_mark(payload)
     values = F.from_json(text, T.ArrayType(MESSAGE_SCHEMA), STRICT_JSON)
 
     def checked(found: Column) -> Column:
         message = found[0]
         typed = F.when(_may_be_lenient(message), _of_declared_types(text, message)).otherwise(message)
-        return F.when(F.size(found) == 1, typed)
+        return F.when((F.size(found) == 2) & (found[1]["event_id"] == END_MARK), typed)
 
     # The lambda names the parsed value, so that it is parsed once however often it is used.
     return F.transform(F.array(values), checked)[0]
 
 
+def _with_end_mark(payload: Column | str) -> Column:
+    """An array of the payload and an object that holds the end mark."""
+    return F.concat(F.lit("["), col_or_name(payload), F.lit(f',{{"event_id":"{END_MARK}"}}]'))
+
+
 def _may_be_lenient(message: Column) -> Column:
     """Whether a field may come from another JSON type than its own: the parser turns booleans,
-    objects and arrays into text, and quoted "NaN" and "Infinity" into numbers."""
+    objects and arrays into text, and quoted "NaN" and "Infinity" into numbers. A number read
+    as text is among them, since the parser changes how it is written."""
     found = F.lit(False)
     for field in MESSAGE_SCHEMA.fields:
         value = message[field.name]
         if field.dataType == T.StringType():
-            found = found | F.coalesce(value.isin("true", "false") | value.startswith("{") | value.startswith("["), F.lit(False))
+            found = found | F.coalesce(value.isin("true", "false") | value.startswith("{") | value.startswith("[") | value.rlike(NUMBER_PATTERN), F.lit(False))
         elif field.dataType == T.DoubleType():
             found = found | F.coalesce(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(False))
     return found
 
 
 def _of_declared_types(text: Column, message: Column) -> Column:
-    """The message without the fields whose JSON type isn't the declared one."""
+    """The message without the fields whose JSON type isn't the declared one, and with numbers in
+    text fields as they are written in the payload."""
     untyped = T.StructType([T.StructField(name, T.VariantType()) for name in FIELD_NAMES])
     kinds = F.from_json(text, T.ArrayType(untyped), STRICT_JSON)[0]
     fields = []
     for field in MESSAGE_SCHEMA.fields:
         kind = F.schema_of_variant(kinds[field.name])
         wrong = kind.rlike("^(BOOLEAN|OBJECT|ARRAY)") if field.dataType == T.StringType() else kind == "STRING"
-        fields.append(F.when(~F.coalesce(wrong, F.lit(False)), message[field.name]).alias(field.name))
+        value = message[field.name]
+        if field.dataType == T.StringType():
+            written = F.regexp_extract(text, rf'"{field.name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+            same = ~kind.startswith("STRING") & (written.try_cast("double") == value.try_cast("double"))
+            value = F.when(same, written).otherwise(value)
+        fields.append(F.when(~F.coalesce(wrong, F.lit(False)), value).alias(field.name))
     return F.struct(*fields)
 
 
@@ -84,14 +102,14 @@ def is_json_object(payload: Column | str, fields: list[Column]) -> Column:
     rows pay for a second, untyped parse (the CASE keeps it lazy).
     """
     p = col_or_name(payload)
-    values = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    values = F.from_json(_with_end_mark(p), "array<map<string,string>>", STRICT_JSON)
     any_field = F.lit(False)
     for f in fields:
         any_field = any_field | f.isNotNull()
     return (
         F.when(p.isNull() | (p == ""), F.lit(False))
         .when(any_field, F.lit(True))
-        .otherwise((F.size(values) == 1) & values[0].isNotNull())
+        .otherwise((F.size(values) == 2) & values[0].isNotNull() & F.coalesce(values[1]["event_id"] == END_MARK, F.lit(False)))
     )
 
 

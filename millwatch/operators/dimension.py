@@ -8,7 +8,7 @@ greatest (batch_no, revision_id), so the whole load is one top-1 per key and one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.operators.clean import first_per_key
@@ -79,3 +79,25 @@ def load_sensor_dimension(sensors: DataFrame, revisions: DataFrame) -> DataFrame
         typed_revisions(revisions), ["sensor_id"], [F.col("batch_no").desc(), F.col("revision_id").desc()]
     ).drop("batch_no", "revision_id")
     return upsert(sensors, latest, ["sensor_id"])
+
+
+def revision_loads(sensors: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What each batch of reference lines changes in the sensor dimension, one row per batch.
+
+    Of a batch's valid lines for a sensor the greatest revision wins. It inserts the sensor,
+    updates it if a typed attribute differs from what it was before the batch (NULL equals
+    NULL), or changes nothing. `n_invalid` counts the lines that fail validation.
+    """
+    attributes = [c for c in sensors.columns if c != "sensor_id"]
+    winners = first_per_key(typed_revisions(revisions), ["batch_no", "sensor_id"], [F.col("revision_id").desc()])
+    states = winners.select("sensor_id", "batch_no", F.struct(*attributes).alias("now"))
+    start = sensors.select("sensor_id", F.lit(None).cast("int").alias("batch_no"), F.struct(*attributes).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("sensor_id").orderBy(F.col("batch_no").asc_nulls_first()))
+    steps = states.unionByName(start).withColumn("before", before).where("batch_no is not null")
+    known, same = F.col("before").isNotNull(), F.col("before").eqNullSafe(F.col("now"))
+    changed = steps.groupBy("batch_no").agg(
+        F.count_if(~known).alias("n_inserted"), F.count_if(known & ~same).alias("n_updated"), F.count_if(known & same).alias("n_unchanged")
+    )
+    lines = revisions.groupBy("batch_no").agg(F.count_if(revision_reason(revisions).isNotNull()).alias("n_invalid"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_inserted", "n_updated", "n_unchanged")]
+    return lines.join(changed, "batch_no", "left").select("batch_no", *counts, "n_invalid")

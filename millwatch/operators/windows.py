@@ -7,7 +7,7 @@ the shuffle, so a hot machine costs no more than its number of windows after the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.schemas import WINDOW_COLUMNS
@@ -52,3 +52,28 @@ def flatten_window(df: DataFrame) -> DataFrame:
         .withColumn("window_end", F.col("window.end"))
         .drop("window")
     )
+
+
+def windows_by_wave(clean: DataFrame, wave: str) -> DataFrame:
+    """Each machine window as it stands after every wave of readings that touches it.
+
+    Readings are aggregated once per window and wave, and the values of a wave then add up those
+    of the waves before it. Returns the window columns and the wave.
+    """
+    rows = clean.where(F.col("machine_id").isNotNull() & F.col("event_ts").isNotNull())
+    grouped = rows.groupBy("machine_id", F.window("event_ts", WINDOW_SIZE, WINDOW_SLIDE).alias("window"), wave).agg(
+        F.sum("value").alias("total"), F.count("value").alias("known"), *window_aggregates()[1:]
+    )
+    so_far = Window.partitionBy("machine_id", "window").orderBy(wave)
+    known = F.sum("known").over(so_far)
+    return flatten_window(
+        grouped.select(
+            "machine_id",
+            "window",
+            F.when(known > 0, F.sum("total").over(so_far) / known).alias("avg_value"),
+            F.max("max_value").over(so_far).alias("max_value"),
+            F.sum("n_readings").over(so_far).alias("n_readings"),
+            F.sum("n_anomalies").over(so_far).alias("n_anomalies"),
+            wave,
+        )
+    ).select(*WINDOW_COLUMNS, wave)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.columns import date_start, utc_date
 from millwatch.operators import clean as clean_ops
-from millwatch.operators import delivery, dimension, ingest, kpis, publish, quality, sensor_health
+from millwatch.operators import delivery, dimension, episodes, ingest, kpis, publish, quality, sensor_health
 from millwatch.operators import state as state_ops
 from millwatch.operators.state import sensor_state as state_of
 from millwatch.operators.upsert import upsert, upsert_newer
@@ -151,6 +151,11 @@ def anomalous_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.anomalous_readings(clean(spark, data_dir), _input(spark, data_dir, "sensors"))
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's consecutive out-of-range readings as one incident."""
+    return episodes.anomaly_episodes(clean(spark, data_dir))
+
+
 def preview_readings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     c = clean(spark, data_dir).select("event_id", "sensor_id", "value", "event_ts", "is_anomaly")
     return kpis.top_n(c, n, [F.col("event_id").asc()])

@@ -1,19 +1,17 @@
 """Keyed tables kept current by micro-batch merges, without a transaction log.
 
-Each micro-batch writes only its changed rows into its own partition `batch_id=<n>`,
-overwriting that partition alone (dynamic partition overwrite), with each row marked as an
-insert or an update. The current table is the newest row per key: the row of the greatest
-batch id. So:
-
-* a write costs only what changed;
-* replaying a batch after a failure rewrites the same partition with the same rows, so the
-  table converges (a replay is idempotent);
-* a failed write leaves no partial partition behind, since the files of a write are moved
-  into place only when its job commits;
-* the write history is a group-by over the batch ids.
-
-One writer per table. Readers pay a top-1 per key over all batches, so reads and merges slow
-down as batches add up; batches are not compacted.
+Each micro-batch writes only its changed rows into its own partition `batch_id=<n>`, with each
+row marked as an insert or an update. From time to time these change sets are folded into one
+base that holds each key once, in a folder of its own beside them; a single record switches
+readers to it. The current table is the base, with the rows that later change sets replace. So:
+
+* a write costs only what changed, and a read one scan of the base;
+* a replay of a batch that is stored already changes nothing, and a failed write leaves no
+  partial partition behind, since it is moved into place as a whole when its job commits;
+* a fold that fails leaves the table as it was;
+* the write history is a group-by over the change sets, which folding keeps.
+
+One writer per table.
 """
 
 from __future__ import annotations
@@ -23,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from millwatch.operators.joins import small_side
+from millwatch.operators.upsert import upsert
+from millwatch.sinks import lake
 
 BATCH = "batch_id"
 OP = "_op"
@@ -55,7 +55,7 @@ def changes(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
 
 
 def write_batch(changed: DataFrame, root: str, batch_id: int, op: F.Column | str = "upsert") -> None:
-    """Store the changed rows of one batch as partition `batch_id`, replacing an earlier attempt.
+    """Store the changed rows of one batch as partition `batch_id`.
 
     `op` marks the rows: a constant, or a column of `changed` that holds each row's mark.
     """
@@ -75,6 +75,22 @@ def write_batch(changed: DataFrame, root: str, batch_id: int, op: F.Column | str
     )
 
 
+def base_root(root: str) -> str:
+    """Where the folded versions of a keyed table are."""
+    return f"{root.rstrip('/')}-base"
+
+
+def _layers(spark: SparkSession, root: str, schema: StructType, before_batch: int | None) -> tuple[DataFrame | None, DataFrame]:
+    """The newest base without any batch from `before_batch` on, and the changes made after it."""
+    rows = changes(spark, root, schema)
+    if before_batch is not None:
+        rows = rows.where(F.col(BATCH) < F.lit(before_batch))
+    for commit in lake.commits(spark, base_root(root)):
+        if before_batch is None or commit.through < before_batch:
+            return spark.read.schema(schema).parquet(commit.path), rows.where(F.col(BATCH) > F.lit(commit.through))
+    return None, rows
+
+
 def current(
     spark: SparkSession,
     root: str,
@@ -83,12 +99,27 @@ def current(
     before_batch: int | None = None,
 ) -> DataFrame:
     """The table as of now (or as it stood before a batch): the newest row per key."""
-    rows = changes(spark, root, schema)
-    if before_batch is not None:
-        rows = rows.where(F.col(BATCH) < F.lit(before_batch))
+    base, rows = _layers(spark, root, schema, before_batch)
     newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    top = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
-    return top.select(*schema.fieldNames())
+    top = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).select(*schema.fieldNames())
+    return top if base is None else upsert(base, top, keys)
+
+
+def fold(spark: SparkSession, root: str, schema: StructType, keys: list[str] | tuple[str, ...]) -> bool:
+    """Fold all change sets into a new base, sorted by the last key; False if there are none since
+    the last fold. Readers see the old table until the base is complete."""
+    last = changes(spark, root, schema).agg(F.max(BATCH)).first()[0]
+    done = lake.commits(spark, base_root(root))
+    if last is None or (done and done[0].through >= last):
+        return False
+    table = current(spark, root, schema, keys, before_batch=last + 1)
+    lake.commit_version(table.repartitionByRange(keys[-1]).sortWithinPartitions(keys[-1]), base_root(root), through=last)
+    return True
+
+
+def has_batch(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> bool:
+    """Whether a batch is stored; one that changed nothing never is."""
+    return not changes(spark, root, schema).where(F.col(BATCH) == F.lit(batch_id)).isEmpty()
 
 
 def with_ops(batch: DataFrame, table_keys: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
@@ -100,10 +131,26 @@ def with_ops(batch: DataFrame, table_keys: DataFrame, keys: list[str] | tuple[st
 
 
 def merge_replace(
-    spark: SparkSession, batch: DataFrame, root: str, schema: StructType, keys: list[str] | tuple[str, ...], batch_id: int
+    spark: SparkSession,
+    batch: DataFrame,
+    root: str,
+    schema: StructType,
+    keys: list[str] | tuple[str, ...],
+    batch_id: int,
+    span: str | None = None,
 ) -> None:
-    """Upsert a batch whose rows replace matched rows whole (one row per key in the batch)."""
-    earlier = changes(spark, root, schema).where(F.col(BATCH) < F.lit(batch_id))
+    """Upsert a batch whose rows replace matched rows whole (one row per key in the batch).
+
+    `span` names a time column among the keys: then only the stored rows between the batch's
+    first and last time are read. A batch that is stored already is left as it is.
+    """
+    if has_batch(spark, root, schema, batch_id):
+        return
+    base, rows = _layers(spark, root, schema, batch_id)
+    earlier = rows.select(*keys) if base is None else base.select(*keys).unionByName(rows.select(*keys))
+    if span is not None:
+        low, high = batch.agg(F.min(F.unix_micros(span)), F.max(F.unix_micros(span))).first()
+        earlier = earlier.where(F.col(span).between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))))
     marked = with_ops(batch.select(*schema.fieldNames()), earlier, keys)
     write_batch(marked, root, batch_id, F.col(OP))
 
@@ -112,7 +159,10 @@ def merge_newer(
     spark: SparkSession, batch: DataFrame, root: str, schema: StructType, key: str, newer_by: str, batch_id: int
 ) -> None:
     """Guarded upsert: a batch row is stored only where its key is new or its time is at
-    least the stored time; a NULL time on either side keeps the stored row."""
+    least the stored time; a NULL time on either side keeps the stored row. A batch that is
+    stored already is left as it is."""
+    if has_batch(spark, root, schema, batch_id):
+        return
     before = current(spark, root, schema, [key], before_batch=batch_id).select(
         F.col(key), F.col(newer_by).alias("_t_time"), F.lit(True).alias("_present")
     )

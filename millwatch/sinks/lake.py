@@ -7,18 +7,29 @@ A versioned table keeps each full rewrite (a compaction, a publication) in a fol
 own, `v=<n>`, and records the version in the table's `commits` log only after the rewrite
 has been written completely. Readers resolve the greatest committed version, so a failed
 rewrite leaves the table as it was, and readers started after a commit see the new files.
+
+A version may replace only some event dates of the table; readers take the other dates from the
+versions before it. In the same way a version can hold one or several named tables, which then
+change together or not at all.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwatch.operators.joins import small_side
 
 COMMITS = "commits"
+#: `parts` names the event dates or tables that a version replaces, NULL standing for all;
+#: `through` is the last change set that it holds, for tables with change sets.
+COMMIT_SCHEMA = "version long, path string, parts array<string>, through long"
+#: Name of the part with rows that have no event date.
+NO_DATE = "none"
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("event_date",), mode: str = "overwrite") -> None:
@@ -37,29 +48,47 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
     return df
 
 
-def committed_version(spark: SparkSession, root: str) -> int | None:
-    """Greatest committed version of a versioned table, or None before the first commit. A log
-    that exists but can't be read is an error, so that no committed version is overwritten."""
+def commits(spark: SparkSession, root: str) -> list[Row]:
+    """Committed versions, newest first; none before the first commit. A log that exists but
+    can't be read is an error, so that no committed version is overwritten."""
     try:
-        row = spark.read.schema("version long").parquet(f"{root}/{COMMITS}").agg(F.max("version")).first()
+        rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return None if row is None or row[0] is None else int(row[0])
+        return []
+    return sorted(rows, key=lambda row: -row.version)
+
+
+def committed_version(spark: SparkSession, root: str) -> int | None:
+    """Greatest committed version of a versioned table, or None before the first commit."""
+    found = commits(spark, root)
+    return found[0].version if found else None
 
 
 def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
 
+def record_commit(spark: SparkSession, root: str, version: int, parts: list[str] | None = None, through: int | None = None) -> None:
+    """Make a version that is written completely the one that readers see."""
+    row = spark.createDataFrame([(version, version_path(root, version), parts, through)], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
+
+
 def commit_version(
-    df: DataFrame, root: str, partition_by: tuple[str, ...] = (), max_records_per_file: int | None = None
+    df: DataFrame,
+    root: str,
+    partition_by: tuple[str, ...] = (),
+    max_records_per_file: int | None = None,
+    dates: list[dt.date | None] | None = None,
+    through: int | None = None,
 ) -> str:
     """Write `df` as the next version of a versioned table, then record the commit.
 
-    A rerun after a failure overwrites the unfinished folder of the same version number, so
-    partial files are never read.
+    With `dates`, `df` holds all rows of these event dates (None for rows without one), and the
+    other dates stay as they were. A rerun after a failure overwrites the unfinished folder of
+    the same version number, so partial files are never read.
     """
     spark = df.sparkSession
     version = (committed_version(spark, root) or 0) + 1
@@ -68,18 +97,40 @@ def commit_version(
     if max_records_per_file is not None:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
-    spark.createDataFrame([(version, path)], "version long, path string").coalesce(1).write.mode("append").parquet(
-        f"{root}/{COMMITS}"
-    )
+    record_commit(spark, root, version, None if dates is None else [str(d) if d else NO_DATE for d in dates], through)
     return path
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The committed current version of a versioned table."""
-    version = committed_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return read_partitioned(spark, version_path(root, version), schema)
+    """The committed current state of a versioned table: its newest full version, with the dates
+    that later versions replaced taken from these."""
+    table, replaced = None, set()
+    for commit in commits(spark, root):
+        rows = read_partitioned(spark, commit.path, schema)
+        if replaced:
+            rows = rows.where(~F.coalesce(F.col("event_date").cast("string"), F.lit(NO_DATE)).isin(*sorted(replaced)))
+        table = rows if table is None else table.unionByName(rows)
+        if commit.parts is None:
+            return table
+        replaced |= set(commit.parts)
+    raise FileNotFoundError(f"no committed version under {root}")
+
+
+def commit_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write several tables as one version: readers see the new rows of all of them or of none."""
+    spark = next(iter(tables.values())).sparkSession
+    version = (committed_version(spark, root) or 0) + 1
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{version_path(root, version)}/{name}")
+    record_commit(spark, root, version, sorted(tables))
+
+
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """A table as the newest version that holds it left it; empty before the first."""
+    for commit in commits(spark, root):
+        if name in commit.parts:
+            return spark.read.schema(schema).parquet(f"{commit.path}/{name}")
+    return spark.createDataFrame([], schema)
 
 
 def file_counts(spark: SparkSession, path: str, partition_col: str = "event_date") -> DataFrame:

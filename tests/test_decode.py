@@ -147,3 +147,20 @@ def test_fields_of_other_json_types_are_null(spark):
 def test_event_time_allows_nothing_after_it(spark):
     frame = spark.createDataFrame([("2026-03-02T00:00:00Z\n",), ("2026-03-02T00:00:00Z",)], "t string")
     assert frame.select(parse_event_time("t").isNull()).collect() == [(True,), (False,)]
+
+
+def test_nothing_may_follow_the_object(spark):
+    """Payloads made up for the test, with text behind what the parser reads."""
+    good = '{"event_id":"a"}'
+    payloads = [good, good + " \n", good + "] junk", good + '] {"b":1}', good + "}", good + ',{"event_id":"b"}', good + "]", "{}", "{}] junk"]
+    messages = spark.createDataFrame([(0, i, None, p) for i, p in enumerate(payloads)], BROKER_SCHEMA)
+    ids = [r.event_id for r in ingest.decode_messages(messages).orderBy("kafka_offset").collect()]
+    assert ids == ["a", "a"] + [None] * 7
+    reasons = {r.kafka_offset: r.reason for r in ingest.rejected_messages(messages).collect()}
+    assert [reasons[i] for i in range(9)] == ["missing_field"] * 2 + ["not_json"] * 5 + ["missing_field", "not_json"]
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    payload = '{"event_id": 7.50, "unit":"7.50", "site_id":1e3, "machine_id": -12, "sensor_id":"cpt-1", "value": 7.50}'
+    row = ingest.decode_messages(spark.createDataFrame([(0, 0, None, payload)], BROKER_SCHEMA)).first()
+    assert (row.event_id, row.unit, row.site_id, row.machine_id, row.sensor_id, row.value) == ("7.50", "7.50", "1e3", "-12", "cpt-1", 7.5)
