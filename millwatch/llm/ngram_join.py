@@ -184,17 +184,18 @@ def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
 
 
 def _leader_pairs(known: DataFrame, percent: int) -> DataFrame:
-    """Pairs (`a`, `b`) that put most near copies into one group: each node with the leader whose
-    bitmap is closest to its own, and the leaders of larger groups with one another."""
+    """Each node (`a`) with the leaders (`b`) that share a min-hash with it and may link to it."""
     hashed = known.select("node", F.posexplode("leaders").alias("turn", "value"))
     # A new leader each turn: a copy too far from one may be close to another.
-    leaders = hashed.groupBy("turn", "value").agg(F.min_by("node", F.xxhash64("node", "turn")).alias("leader"), F.count("*").alias("size")).filter("size > 1")
+    leaders = hashed.groupBy("turn", "value").agg(F.min_by("node", F.xxhash64("node", "turn")).alias("leader"))
     led = hashed.join(leaders, ["turn", "value"]).filter("leader <> node").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    led = stored(_may_link(led, known, percent), "led-nodes")
-    closest = led.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))
-    among_leaders = led.join(leaders.filter("size > 2").select(F.col("leader").alias("a")), "a", "left_semi")
-    pairs = closest.unionByName(among_leaders.select("a", "b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _may_link(led, known, percent)
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs whose ends are not in one group."""
+    a, b = (groups.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}")) for s in "ab")
+    return pairs.join(a, "a", "left").join(b, "b", "left").filter("coalesce(of_a, a) <> coalesce(of_b, b)").drop("of_a", "of_b")
 
 
 def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -221,7 +222,12 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
         .select("node", "key", "n", "leaders", "bits", "marks"),
         "met-nodes",
     )
-    links = _links(_leader_pairs(known, percent), documents, width, percent).checkpoint()
+    led = stored(_leader_pairs(known, percent), "led-nodes")
+    # The closest leader puts most copies into their group, so that few other pairs need their texts.
+    closest = led.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))
+    links = _links(closest, documents, width, percent).checkpoint()
+    rest = _apart(led.join(closest, ["a", "b"], "left_anti"), components(links))
+    links = links.unionByName(_links(rest, documents, width, percent)).checkpoint()
 
     groups = components(links)
     grouped = known.select("node", "key", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
