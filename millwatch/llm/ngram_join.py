@@ -29,8 +29,10 @@ from millwatch.workspace import work_root
 FREQUENCY_BUCKETS = 1 << 20
 _PART = 1 << 14
 LEADERS = 8
-#: 64-bit words of the bitmap that goes with a set's shingles.
-MARKS = 8
+#: 64-bit words of the bitmap that goes with a set's shingles, and of the one that large sets
+#: have besides, which would fill up the small one.
+MARKS, WIDE_MARKS = 8, 64
+LARGE_SET = 800
 
 
 def frequency_levels(documents: DataFrame, width: int) -> np.ndarray:
@@ -68,9 +70,9 @@ def bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def marks(hashes: np.ndarray) -> np.ndarray:
+def marks(hashes: np.ndarray, words: int) -> np.ndarray:
     """The parity bitmap at a fixed size, as signed 64-bit words."""
-    odd = np.bincount((hashes % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    odd = np.bincount((hashes % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
@@ -111,12 +113,14 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
                     order = ranks[low:high][at]
                     prefix = np.partition(order, first - 1)[:first] if 0 < first < n else order[:first]
                     leaders = [int(mix(members ^ s).min().astype(np.int64)) for s in seeds]
-                    rows.append((batch.column(0)[texts.first + i].as_py(), n, key, leaders, bitmap(members), marks(members), prefix.astype(np.int64)))
-                columns = list(zip(*rows)) or [[]] * 7
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n", "key", "leaders", "bits", "marks", "prefix"])
-
-    schema = "doc_id long, n long, key long, leaders array<long>, bits binary, marks array<long>, prefix array<long>"
+                    wide = marks(members, WIDE_MARKS) if n >= LARGE_SET else None
+                    rows.append((batch.column(0)[texts.first + i].as_py(), n, key, leaders, bitmap(members), marks(members, MARKS), wide, prefix.astype(np.int64)))
+                columns = list(zip(*rows)) or [[]] * 8
+                longs = pa.list_(pa.int64())
+                kinds = [pa.int64(), pa.int64(), pa.int64(), longs, pa.binary(), longs, longs, longs]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n", "key", "leaders", "bits", "marks", "wide", "prefix"])
+
+    schema = "doc_id long, n long, key long, leaders array<long>, bits binary, marks array<long>, wide array<long>, prefix array<long>"
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
@@ -217,9 +221,9 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     met_nodes = nodes.join(met.select("key").distinct(), "key", "left_semi")
     # Only documents that met another one are looked at again.
     known = stored(
-        signed.select("doc_id", "leaders", "bits", "marks")
+        signed.select("doc_id", "leaders", "bits", "marks", "wide")
         .join(met_nodes, F.col("doc_id") == F.col("node"))
-        .select("node", "key", "n", "leaders", "bits", "marks"),
+        .select("node", "key", "n", "leaders", "bits", "marks", "wide"),
         "met-nodes",
     )
     led = stored(_leader_pairs(known, percent), "led-nodes")
@@ -232,19 +236,26 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     groups = components(links)
     grouped = known.select("node", "key", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = met.join(grouped, "key").select("shingle", "node", "n", "component")
-    counted = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
-    main = counted.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
-    open_rows = placed.join(main.filter("groups > 1"), "shingle").drop("groups")
-    placed = stored(open_rows.join(known.select("node", "marks"), "node"), "open-shingles")
+    counted = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    main = counted.groupBy("shingle").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size"), F.bit_xor("nodes").alias("nodes")
+    )
+    # A passage brings the same nodes together once for each of its shingles; one of these is enough.
+    single = main.filter("groups > 1").groupBy("nodes", "size").agg(F.min("shingle").alias("shingle"), F.min("main").alias("main")).drop("nodes", "size")
+    placed = stored(placed.join(single, "shingle").join(known.select("node", "marks", "wide"), "node"), "open-shingles")
+
+    def may_be_similar(column: str, words: int) -> str:
+        differing = " + ".join(f"bit_count(a.{column}[{i}] ^ b.{column}[{i}])" for i in range(words))
+        return f"{100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)"
+
     # Every pair of two groups has a side outside the shingle's largest group.
-    differing = " + ".join(f"bit_count(a.marks[{i}] ^ b.marks[{i}])" for i in range(MARKS))
     a, b = placed.filter("component <> main").alias("a"), placed.alias("b")
     open_pairs = a.join(
         b,
         F.expr(
             f"a.shingle = b.shingle and a.component <> b.component and (b.component = b.main or a.node < b.node) "
             f"and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) "
-            f"and {100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)"
+            f"and {may_be_similar('marks', MARKS)} and (a.wide is null or b.wide is null or {may_be_similar('wide', WIDE_MARKS)})"
         ),
     ).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     more = _links(_may_link(open_pairs.distinct(), known, percent), documents, width, percent)
