@@ -55,12 +55,12 @@ def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFram
     return out.select(*READING_COLUMNS, *[c for c in extra])
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Records that cannot make a complete reading, with the first reason that applies.
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """Decoded records with their payload, and why they cannot make a complete reading.
 
-    Reasons, in order: `not_json` (NULL, empty or not one JSON object), `missing_field` (a
-    field decodes to NULL; `field` names the first), `bad_timestamp` (text present but not a
-    zoned ISO-8601 time). The raw payload and log position are kept for a resend.
+    `reason` is NULL for complete readings, else the first that applies: `not_json` (NULL, empty
+    or not one JSON object), `missing_field` (a field decodes to NULL; `field` names the first),
+    `bad_timestamp` (text present but not a zoned ISO-8601 time).
     """
     readings = decode_messages(messages, keep_payload=True)
     missing = first_null_field(FIELD_NAMES)
@@ -70,10 +70,22 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("event_ts").isNull() & F.col("timestamp").isNotNull(), F.lit("bad_timestamp"))
     )
     field = F.when(F.col(_IS_OBJECT), missing)
-    return (
-        readings.select(*POSITION_COLUMNS, "payload", reason.alias("reason"), field.alias("field"))
-        .where(F.col("reason").isNotNull())
-    )
+    return readings.select(*READING_COLUMNS, "payload", reason.alias("reason"), field.alias("field"))
+
+
+def complete_readings(checked: DataFrame) -> DataFrame:
+    """The readings among checked messages."""
+    return checked.where(F.col("reason").isNull()).select(*READING_COLUMNS)
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The rejected ones among checked messages, with payload and log position for a resend."""
+    return checked.where(F.col("reason").isNotNull()).select(*POSITION_COLUMNS, "payload", "reason", "field")
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Records that cannot make a complete reading, with the first reason that applies."""
+    return quarantined(checked_messages(messages))
 
 
 def null_field_counts(messages: DataFrame) -> DataFrame:

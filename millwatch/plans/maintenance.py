@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.columns import utc_date
-from millwatch.operators import dimension, lateness, quality, reflag
+from millwatch.operators import dimension, ingest, lateness, quality, reflag
 from millwatch.operators.state import sensor_state
 from millwatch.operators.windows import window_stats, windows_by_wave
 from millwatch.plans import batch
-from millwatch.schemas import CLEAN_SCHEMA, MACHINE_SCHEMA, SENSOR_SCHEMA, SITE_SCHEMA, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
+from millwatch.schemas import CLEAN_SCHEMA, MACHINE_SCHEMA, QUARANTINE_SCHEMA, READINGS_SCHEMA, SENSOR_SCHEMA, SITE_SCHEMA, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
 from millwatch.sinks import keyed, lake
 from millwatch.sources.tables import read_input
+from millwatch.streaming.pipeline import PipelinePaths, fan_out, quarantine_sinks
 from millwatch.workspace import job_folder
 
 
@@ -165,3 +166,26 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_inserted", "n_updated", "n_unchanged", "n_invalid",
         F.sum("n_inserted").over(so_far).alias("n_rows"),
     )
+
+
+def wave_counts(readings: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Messages stored per broker day, as readings and in quarantine by reason."""
+    rows = readings.select("broker_ts", F.lit(None).cast("string").alias("reason")).unionByName(quarantine.select("broker_ts", "reason"))
+    reasons = ("not_json", "missing_field", "bad_timestamp")
+    return rows.groupBy(utc_date("broker_ts").alias("wave_date")).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("reason").isNull()).alias("n_readings"),
+        F.count("reason").alias("n_quarantined"),
+        *[F.count_if(F.col("reason").eqNullSafe(r)).alias(f"n_{r}") for r in reasons],
+    )
+
+
+def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker day's messages loaded into the readings and quarantine tables; both accounted for."""
+    paths = PipelinePaths(job_folder(spark, "ingest_with_quarantine"))
+    messages = read_input(spark, data_dir, "sensor_messages")
+    day = utc_date("broker_ts")
+    load = fan_out(*quarantine_sinks(paths))
+    for wave, found in enumerate(sorted(r.day for r in messages.select(day.alias("day")).distinct().collect())):
+        load(ingest.checked_messages(batch.messages_until(spark, data_dir).where(day == F.lit(found))), wave)
+    return wave_counts(lake.read_partitioned(spark, paths.readings, READINGS_SCHEMA), spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine))

@@ -56,6 +56,12 @@ READINGS_SCHEMA = StructType(
     + list(BROKER_SCHEMA.fields[:3])
 )
 
+# Messages set aside because they cannot make a complete reading.
+QUARANTINE_SCHEMA = StructType(
+    list(BROKER_SCHEMA.fields[:3])
+    + [StructField("payload", StringType(), True), StructField("reason", StringType(), True), StructField("field", StringType(), True)]
+)
+
 CLEAN_COLUMNS: tuple[str, ...] = READING_COLUMNS + ("is_anomaly",)
 
 CLEAN_SCHEMA = StructType(list(READINGS_SCHEMA.fields) + [StructField("is_anomaly", BooleanType(), True)])

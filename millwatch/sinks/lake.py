@@ -37,6 +37,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...] =
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
+def write_wave(df: DataFrame, path: str, wave: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Add a wave of rows to a table, in partitions of its own. Writing the same wave again, as
+    after a failure, replaces its files and adds nothing."""
+    stamped = df.withColumn("wave", F.lit(wave).cast("long"))
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "wave").parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a partitioned fact table; with a schema, partition values are parsed to its types."""
     reader = spark.read

@@ -14,8 +14,9 @@ from millwatch.functions.columns import MICROS_PER_DAY, MICROS_PER_MINUTE
 from millwatch.operators import dimension, episodes, lateness
 from millwatch.operators.windows import window_stats
 from millwatch.plans import batch, maintenance
-from millwatch.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, REVISION_SCHEMA, SENSOR_SCHEMA, STATE_SCHEMA, WINDOW_KEYS, WINDOW_SCHEMA
+from millwatch.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, QUARANTINE_SCHEMA, READINGS_SCHEMA, REVISION_SCHEMA, SENSOR_SCHEMA, STATE_SCHEMA, WINDOW_KEYS, WINDOW_SCHEMA
 from millwatch.sinks import keyed, lake
+from millwatch.streaming import pipeline
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -181,3 +182,20 @@ def test_revision_loads_compare_typed_values(spark):
     ]
     found = dimension.revision_loads(sensors, spark.createDataFrame(lines, REVISION_SCHEMA)).orderBy("batch_no").collect()
     assert [tuple(r) for r in found] == [(3, 0, 0, 1, 0), (4, 1, 1, 0, 1), (6, 0, 1, 0, 0), (7, 0, 0, 0, 1)]
+
+
+def test_each_message_is_stored_once_after_a_failure_between_the_tables(spark, scratch_dir):
+    paths = pipeline.PipelinePaths(scratch_dir)
+    source = os.path.join(data_dir("sf0.001"), "sensor_messages.parque[t]")
+
+    def broken(checked, wave):
+        raise RuntimeError("made to fail")
+
+    readings, quarantine = pipeline.quarantine_sinks(paths)
+    with pytest.raises(Exception, match="made to fail"):
+        pipeline.run_to_completion(pipeline.ingest_with_quarantine_stage(spark, source, paths, sinks=[readings, broken]))
+    pipeline.run_to_completion(pipeline.ingest_with_quarantine_stage(spark, source, paths))
+    stored = [lake.read_partitioned(spark, paths.readings, READINGS_SCHEMA), spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine)]
+    places = [r for t in stored for r in t.select("kafka_partition", "kafka_offset").collect()]
+    assert len(places) == len(set(places)) == batch.messages_until(spark, data_dir("sf0.001")).count()
+    assert all(t.count() > 0 for t in stored)
