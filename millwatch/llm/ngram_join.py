@@ -29,6 +29,8 @@ from millwatch.workspace import work_root
 FREQUENCY_BUCKETS = 1 << 20
 _PART = 1 << 14
 LEADERS = 8
+#: Bytes of text looked at together; each takes some 60 bytes of memory.
+TEXT_BYTES = 1 << 19
 #: 64-bit words of the bitmap that goes with a set's shingles, and of the one that large sets
 #: have besides, which would fill up the small one.
 MARKS, WIDE_MARKS = 8, 64
@@ -42,7 +44,7 @@ def frequency_levels(documents: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_BUCKETS, np.int64)
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(0), TEXT_BYTES):
                 runs, _ = shingles(find_words(texts), width)
                 total += np.bincount((runs % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64), minlength=FREQUENCY_BUCKETS)
         parts = np.flatnonzero(total.reshape(-1, _PART).any(axis=1))
@@ -96,7 +98,7 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed: set[int] = set()
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), TEXT_BYTES):
                 runs, owner = shingles(find_words(texts), width)
                 level = levels.value[(runs % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)].astype(np.uint64)
                 ranks = (level << np.uint64(56)) | (runs >> np.uint64(8))
