@@ -7,23 +7,31 @@ follows must join exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: First bits of a hash that place it in the bitmap, which takes 8 MB.
 MAP_BITS = 26
 
 
+def _word(hashes: str) -> Column:
+    """Which 64-bit word of the bitmap has a hash's bit."""
+    return F.shiftrightunsigned(hashes, 64 - MAP_BITS + 6)
+
+
+def _bit(hashes: str) -> Column:
+    return F.expr(f"shiftleft(1L, cast(shiftrightunsigned({hashes}, {64 - MAP_BITS}) & 63 as int))")
+
+
+def _words(hashes: DataFrame) -> DataFrame:
+    """The words of the bitmap with any bit set, of which there are a million at most."""
+    return hashes.toDF("hash").select(_word("hash").alias("word"), _bit("hash").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
 def map_of(hashes: DataFrame) -> np.ndarray:
     """Bitmap of the 64-bit hashes in the first column."""
-    hashes = hashes.toDF("hash")
-    word = F.shiftrightunsigned("hash", 64 - MAP_BITS + 6).alias("word")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MAP_BITS}) & 63 as int))").alias("bit")
-    found = hashes.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    found = _words(hashes).toArrow()
     bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
     bits[found["word"].to_numpy()] = found["bits"].to_numpy()
     return bits.view(np.uint64)
@@ -37,11 +45,7 @@ def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def likely_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows of `table` whose `key` is among those of `wanted`, and few others."""
-    shared = table.sparkSession.sparkContext.broadcast(map_of(wanted.select(F.xxhash64(key))))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likely = in_map(shared.value, batch.column(0).to_numpy())
-            yield batch.select(batch.schema.names[1:]).filter(pa.array(likely))
-
-    return table.select(F.xxhash64(key).alias("_hash"), *table.columns).mapInArrow(keep, table.schema)
+    words = _words(wanted.select(F.xxhash64(key))).toDF("_word", "_bits")
+    hashed = table.withColumn("_hash", F.xxhash64(key))
+    found = hashed.join(F.broadcast(words), _word("_hash") == F.col("_word"))
+    return found.filter(F.col("_bits").bitwiseAND(_bit("_hash")) != 0).select(table.columns)

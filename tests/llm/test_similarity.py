@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from millwatch.llm import line_dedup, ngram_join, vector_join
 from millwatch.llm.graph import components
+from millwatch.llm.prefilter import likely_rows
 
 
 def grouped(links, nodes):
@@ -181,3 +182,11 @@ def test_vectors(spark):
     want = {i: (int(close[i].sum()), int(label[i])) for i in range(len(vectors))}
     assert found == want | {i: (0, i) for i in range(len(vectors), len(vectors) + len(odd))}
     assert close.sum() > 100
+
+
+def test_prefilter_keeps_all_wanted_rows(spark):
+    table = spark.range(20000).selectExpr("id", "cast(id as string) as word")
+    wanted = spark.createDataFrame([(i,) for i in range(0, 20000, 40)] * 2, "id long")
+    found = [r.id for r in likely_rows(table, wanted, "id").collect()]
+    assert len(found) == len(set(found)) < 600 and set(found) >= set(range(0, 20000, 40))
+    assert likely_rows(table, wanted.limit(0), "id").count() == 0
