@@ -29,9 +29,11 @@ def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, data_dir, name)
 
 
-def messages_until(spark: SparkSession, data_dir: str, before: dt.date | None = None) -> DataFrame:
-    """Broker records, optionally only those stored before 00:00 UTC of a date."""
+def messages_until(spark: SparkSession, data_dir: str, before: dt.date | None = None, since: dt.date | None = None) -> DataFrame:
+    """Broker records, optionally only those stored before 00:00 UTC of a date, or since that of another."""
     msgs = _input(spark, data_dir, "sensor_messages")
+    if since is not None:
+        msgs = msgs.where(F.col("broker_ts") >= date_start(F.lit(since)))
     if before is not None:
         msgs = msgs.where(F.col("broker_ts") < date_start(F.lit(before)))
     return spread_scan(msgs, ["kafka_partition", "kafka_offset"])

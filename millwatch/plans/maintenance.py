@@ -6,6 +6,7 @@ then runs the maintenance step as a deployment runs it on its tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -187,5 +188,5 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     day = utc_date("broker_ts")
     load = fan_out(*quarantine_sinks(paths))
     for wave, found in enumerate(sorted(r.day for r in messages.select(day.alias("day")).distinct().collect())):
-        load(ingest.checked_messages(batch.messages_until(spark, data_dir).where(day == F.lit(found))), wave)
+        load(ingest.checked_messages(batch.messages_until(spark, data_dir, before=found + dt.timedelta(days=1), since=found)), wave)
     return wave_counts(lake.read_partitioned(spark, paths.readings, READINGS_SCHEMA), spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine))
