@@ -72,3 +72,15 @@ def corrected_windows(stored: DataFrame, clean: DataFrame, late: DataFrame) -> D
     old = stored.select(*WINDOW_KEYS, *[F.col(c).alias(f"old_{c}") for c in values])
     wrong = ~F.col("n_readings").eqNullSafe(F.col("old_n_readings"))
     return right.join(old, list(WINDOW_KEYS), "left").where(wrong).select(*WINDOW_COLUMNS[:3], *[f"old_{c}" for c in values], *values)
+
+
+def with_dropped(readings: DataFrame, trigger_micros: int = 10 * MICROS_PER_SECOND, delay_micros: int = 10 * MICROS_PER_MINUTE) -> DataFrame:
+    """Readings with `dropped`: whether the live cleaning stage leaves them out as late.
+
+    The stage takes a batch every `trigger_micros` of broker time, with a watermark `delay_micros`
+    behind the newest event time. Readings without event time are never late.
+    """
+    marks = batch_watermarks(readings, trigger_micros, delay_micros)
+    rows = lookup(readings.withColumn("batch", floor_to("broker_ts", trigger_micros)), marks, "batch")
+    late = F.coalesce(F.col("event_ts") <= F.col("watermark"), F.lit(False))
+    return rows.select(*readings.columns, late.alias("dropped"))

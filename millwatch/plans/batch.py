@@ -16,6 +16,7 @@ from millwatch.functions.columns import date_start, utc_date
 from millwatch.operators import clean as clean_ops
 from millwatch.operators import delivery, dimension, episodes, ingest, kpis, publish, quality, sensor_health
 from millwatch.operators import state as state_ops
+from millwatch.operators.star_filter import Filter, filtered_measures
 from millwatch.operators.state import sensor_state as state_of
 from millwatch.operators.upsert import upsert, upsert_newer
 from millwatch.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, flatten_window, window_stats
@@ -289,6 +290,19 @@ def fleet_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.fleet_kpi_cards(window_stats(c), state_of(c))
 
 
+def filter_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and measures left on the dashboard under a filter on each table, and under all four."""
+    c = stored_clean(spark, data_dir, "filter_dashboard")
+    tables = {name: _input(spark, data_dir, name) for name in ("sites", "machines", "sensors")}
+    filters = [
+        Filter("site", "sites", F.col("time_zone") == "Europe/Paris"),
+        Filter("machine", "machines", F.col("criticality") == "high"),
+        Filter("sensor", "sensors", F.col("manufacturer") == "Kestrel Metrology"),
+        Filter("state", "states", F.col("latest_is_anomaly")),
+    ]
+    return filtered_measures(tables | {"windows": window_stats(c), "states": state_of(c)}, filters)
+
+
 def true_anomalies_by_machine_type(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clean(spark, data_dir)
     machines = _input(spark, data_dir, "machines")

@@ -11,16 +11,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from millwatch.functions.columns import utc_date
-from millwatch.operators import dimension, ingest, lateness, quality, reflag
+from millwatch.operators import clean as clean_ops
+from millwatch.operators import dimension, ingest, lateness, publish, quality, reflag
+from millwatch.operators.first_seen import on_dates
 from millwatch.operators.state import sensor_state
 from millwatch.operators.windows import window_stats, windows_by_wave
 from millwatch.plans import batch
 from millwatch.schemas import CLEAN_SCHEMA, MACHINE_SCHEMA, QUARANTINE_SCHEMA, READINGS_SCHEMA, SENSOR_SCHEMA, SITE_SCHEMA, STATE_SCHEMA, WINDOW_COLUMNS, WINDOW_KEYS, WINDOW_SCHEMA
 from millwatch.sinks import keyed, lake
 from millwatch.sources.tables import read_input
-from millwatch.streaming.pipeline import PipelinePaths, fan_out, quarantine_sinks
+from millwatch.streaming.pipeline import PipelinePaths, fan_out, first_delivery_sink, quarantine_sinks
 from millwatch.workspace import job_folder
 
 
@@ -91,11 +94,8 @@ def apply_new_ranges(spark: SparkSession, tables: ReadingTables, before: DataFra
 
     dates = [r.event_date for r in flips.select("event_date").distinct().collect()]
     if dates:
-        known = [d for d in dates if d is not None]
-        concerned = F.col("event_date").isin(*known) if known else F.lit(False)
-        if None in dates:
-            concerned = concerned | F.col("event_date").isNull()
-        lake.commit_version(reflag.with_new_flags(clean.where(concerned), ranges), tables.clean, ("event_date",), dates=dates)
+        concerned = clean.where(on_dates(dates))
+        lake.commit_version(reflag.with_new_flags(concerned, ranges), tables.clean, ("event_date",), dates=dates)
     return flips.select(*reflag.FLAG_CHANGE_COLUMNS)
 
 
@@ -190,3 +190,113 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave, found in enumerate(sorted(r.day for r in messages.select(day.alias("day")).distinct().collect())):
         load(ingest.checked_messages(batch.messages_until(spark, data_dir, before=found + dt.timedelta(days=1), since=found)), wave)
     return wave_counts(lake.read_partitioned(spark, paths.readings, READINGS_SCHEMA), spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine))
+
+
+def broker_days(spark: SparkSession, data_dir: str) -> list[dt.date]:
+    """The UTC days on which the broker stored messages, in order."""
+    days = read_input(spark, data_dir, "sensor_messages").select(utc_date("broker_ts").alias("day")).distinct()
+    return sorted(r.day for r in days.collect())
+
+
+def dedup_without_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivered reading of each event, taken day by day; ids are never forgotten."""
+    paths = PipelinePaths(job_folder(spark, "dedup_without_expiry"))
+    load = fan_out(first_delivery_sink(spark, paths.first_deliveries))
+    for wave, day in enumerate(broker_days(spark, data_dir)):
+        load(ingest.decode_messages(batch.messages_until(spark, data_dir, before=day + dt.timedelta(days=1), since=day)), wave)
+    return lake.read_waves(spark, paths.first_deliveries, READINGS_SCHEMA)
+
+
+RESTORED_COLUMNS = ("event_id", "sensor_id", "machine_id", "event_ts", "event_date", "broker_ts", "value", "is_anomaly", "n_copies")
+
+
+def restore_missing(spark: SparkSession, readings: DataFrame, sensors: DataFrame, tables: ReadingTables, wave: int) -> DataFrame:
+    """Append the readings that the clean table lacks, and correct the windows and states that they
+    belong to; returns them with their number of copies.
+
+    The clean table is compared as it was before `wave`. A run that stopped half-way is therefore
+    repeated under the same number, and a later one finds nothing left to restore.
+    """
+    stored = lake.read_waves(spark, tables.clean, CLEAN_SCHEMA, before=wave)
+    copies = readings.where(F.col("event_id").isNotNull()).join(stored.select("event_id"), "event_id", "left_anti")
+    first = clean_ops.clean_readings(copies, sensors).join(copies.groupBy("event_id").agg(F.count("*").alias("n_copies")), "event_id")
+    first.write.mode("overwrite").parquet(f"{tables.root}/restored/wave={wave}")
+    restored = spark.read.parquet(f"{tables.root}/restored/wave={wave}")
+    lake.write_wave(restored.select(*CLEAN_SCHEMA.fieldNames()), tables.clean, wave, ("event_date",))
+
+    clean = lake.read_waves(spark, tables.clean, CLEAN_SCHEMA, before=wave + 1)
+    windows = keyed.current(spark, tables.windows, WINDOW_SCHEMA, WINDOW_KEYS, before_batch=wave)
+    right = lateness.corrected_windows(windows, clean, lateness.into_windows(restored)).select(*WINDOW_COLUMNS)
+    keyed.merge_replace(spark, right, tables.windows, WINDOW_SCHEMA, WINDOW_KEYS, wave, span="window_start")
+    touched = clean.join(restored.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    keyed.merge_replace(spark, sensor_state(touched), tables.states, STATE_SCHEMA, ["sensor_id"], wave)
+    return restored.select(*RESTORED_COLUMNS)
+
+
+def store_live_tables(spark: SparkSession, readings: DataFrame, sensors: DataFrame, tables: ReadingTables) -> None:
+    """Write the clean readings, windows and states as the live stream leaves them, without the
+    readings that it drops as late."""
+    live = lateness.with_dropped(readings).where(~F.col("dropped")).drop("dropped")
+    lake.write_wave(clean_ops.clean_readings(live, sensors), tables.clean, 0, ("event_date",))
+    clean = lake.read_waves(spark, tables.clean, CLEAN_SCHEMA)
+    keyed.write_batch(window_stats(clean), tables.windows, 0, "load")
+    keyed.write_batch(sensor_state(clean), tables.states, 0, "load")
+
+
+def restore_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that the live stream lost because every copy came too late, now restored."""
+    tables = ReadingTables(job_folder(spark, "restore_lost_readings"))
+    sensors = read_input(spark, data_dir, "sensors")
+    lake.write_partitioned(batch.readings(spark, data_dir), f"{tables.root}/readings")
+    readings = lake.read_partitioned(spark, f"{tables.root}/readings", READINGS_SCHEMA)
+    store_live_tables(spark, readings, sensors, tables)
+    return restore_missing(spark, readings, sensors, tables, 1)
+
+
+def publications(spark: SparkSession, name: str, sent: DataFrame, held: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """One row for each day that sent rows to a serving table: `version` (1, 2, ...), the day, and
+    the rows inserted, updated and held back. The table's batches are numbered by day since 1970;
+    `sent` has the rows sent with their `wave_date`, `held` those held back with their `wave`."""
+    days = sent.select("wave_date").distinct().withColumn("wave", F.unix_date("wave_date").cast("long"))
+    written = keyed.history(spark, table, schema).select(F.col(keyed.BATCH).alias("wave"), "n_inserted", "n_updated")
+    held = held.groupBy("wave").agg(F.count("*").alias("n_held_back"))
+    # One row per day: a small set to number.
+    version = F.row_number().over(Window.orderBy("wave")).cast("long")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_inserted", "n_updated", "n_held_back")]
+    found = days.join(written, "wave", "left").join(held, "wave", "left")
+    return found.select(F.lit(name).alias("serving_table"), version.alias("version"), "wave_date", *counts)
+
+
+def publish_history(spark: SparkSession, data_dir: str, replays: int = 0) -> DataFrame:
+    """What each broker day's publication inserted, updated and held back in the serving tables.
+
+    Every day is published `1 + replays` times, as restarts would; that changes no count.
+    """
+    root = job_folder(spark, "publish_history")
+    windows, states = f"{root}/serving_machine_windows", f"{root}/serving_sensor_state"
+    keyed.write_batch(batch.window_table_found(spark, data_dir), windows, 0, "load")
+    keyed.write_batch(batch.state_table_found(spark, data_dir), states, 0, "load")
+    sensors, machines, sites = (read_input(spark, data_dir, t) for t in ("sensors", "machines", "sites"))
+
+    lake.write_partitioned(batch.clean(spark, data_dir).withColumn("wave_date", utc_date("broker_ts")), f"{root}/clean", ("wave_date",))
+    clean = lake.read_partitioned(spark, f"{root}/clean", with_wave_date(CLEAN_SCHEMA))
+    lake.write_partitioned(windows_by_wave(clean, "wave_date"), f"{root}/windows", ("wave_date",))
+    changed = lake.read_partitioned(spark, f"{root}/windows", with_wave_date(WINDOW_SCHEMA))
+    for day in broker_days(spark, data_dir):
+        of_day, wave = F.col("wave_date") == F.lit(day), (day - dt.date(1970, 1, 1)).days
+        for _ in range(1 + replays):
+            ok, held = publish.split_windows(changed.where(of_day).drop("wave_date"), machines)
+            keyed.merge_replace(spark, ok, windows, WINDOW_SCHEMA, WINDOW_KEYS, wave, span="window_start")
+            lake.write_wave(held, f"{root}/held_back_windows", wave)
+            ok, held = publish.split_state(sensor_state(clean.where(of_day)), sensors, machines, sites)
+            keyed.merge_newer(spark, ok, states, STATE_SCHEMA, "sensor_id", "latest_ts", wave)
+            lake.write_wave(held, f"{root}/held_back_states", wave)
+    held_windows, held_states = (spark.read.schema("reason string, wave long").parquet(f"{root}/held_back_{t}") for t in ("windows", "states"))
+    timed = clean.where(F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
+    return publications(spark, "machine_windows", changed, held_windows, windows, WINDOW_SCHEMA).unionByName(
+        publications(spark, "sensor_state", timed, held_states, states, STATE_SCHEMA)
+    )
+
+
+def with_wave_date(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("wave_date", DateType(), True)])

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from millwatch.operators.joins import small_side
 
@@ -44,6 +44,23 @@ def write_wave(df: DataFrame, path: str, wave: int, partition_by: tuple[str, ...
     stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "wave").parquet(path)
 
 
+def read_waves(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None, since: int | None = None) -> DataFrame:
+    """The rows of a table written in waves, optionally only of the waves before one or since one;
+    empty before the first wave."""
+    none = spark.createDataFrame([], schema)
+    try:
+        rows = spark.read.schema(StructType([*none.schema.fields, StructField("wave", LongType())])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return none
+    if before is not None:
+        rows = rows.where(F.col("wave") < F.lit(before))
+    if since is not None:
+        rows = rows.where(F.col("wave") >= F.lit(since))
+    return rows.select(*none.columns)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a partitioned fact table; with a schema, partition values are parsed to its types."""
     reader = spark.read
