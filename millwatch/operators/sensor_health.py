@@ -219,7 +219,7 @@ def site_hourly_means(clean: DataFrame) -> DataFrame:
 
 def silent_sensors(sensors: DataFrame, clean: DataFrame) -> DataFrame:
     """Reference sensors with no clean reading under their exact id."""
-    seen = clean.where(F.col("sensor_id").isNotNull()).select("sensor_id")
+    seen = clean.where(F.col("sensor_id").isNotNull()).select("sensor_id").distinct()
     return sensors.join(seen, "sensor_id", "left_anti").select("sensor_id", "measure_type", "manufacturer", "installed_on")
 
 
