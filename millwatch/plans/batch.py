@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.columns import date_start, utc_date
 from millwatch.operators import clean as clean_ops
-from millwatch.operators import delivery, dimension, episodes, ingest, kpis, publish, quality, sensor_health
+from millwatch.operators import delivery, dimension, episodes, ingest, kpis, publish, quality, sensor_health, trends
 from millwatch.operators import state as state_ops
 from millwatch.operators.star_filter import Filter, filtered_measures
 from millwatch.operators.state import sensor_state as state_of
@@ -486,6 +486,16 @@ def battery_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.battery_drain(delivered_once(spark, data_dir))
 
 
+def battery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days until each sensor's battery counts as low, from its trend so far."""
+    return trends.battery_forecast(delivered_once(spark, data_dir))
+
+
+def twin_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between sensors that measure the same on the same machine."""
+    return trends.twin_sensor_offsets(delivered_once(spark, data_dir))
+
+
 def sensor_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.sensor_anomaly_rates(clean(spark, data_dir), _input(spark, data_dir, "sensors"))
 

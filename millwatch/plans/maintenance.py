@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from millwatch.functions.columns import utc_date
 from millwatch.operators import clean as clean_ops
-from millwatch.operators import dimension, ingest, lateness, publish, quality, reflag
+from millwatch.operators import dimension, ingest, lateness, publish, quality, reflag, withdraw
 from millwatch.operators.first_seen import on_dates
 from millwatch.operators.state import sensor_state
 from millwatch.operators.windows import window_stats, windows_by_wave
@@ -51,6 +51,10 @@ class ReadingTables:
 
     root: str
 
+    @property
+    def readings(self) -> str:
+        return f"{self.root}/readings"
+
     @property
     def clean(self) -> str:
         return f"{self.root}/clean_readings"
@@ -253,6 +257,63 @@ def restore_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_missing(spark, readings, sensors, tables, 1)
 
 
+WITHDRAWN_FROM = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+WITHDRAWN_UNTIL = dt.datetime(2026, 3, 5, 18, tzinfo=dt.timezone.utc)
+
+
+def withdraw_period(spark: SparkSession, messages: DataFrame, sensors: DataFrame, tables: ReadingTables, since: dt.datetime, until: dt.datetime, wave: int) -> DataFrame:
+    """Take the messages that the broker stored from `since` until before `until` out of all tables;
+    returns the machine windows that this changed.
+
+    The messages go to a side table first. The readings tables are switched last and only in the
+    event dates concerned, so a run that stopped half-way finds the same changes when it is repeated
+    under the same number, and a later one finds nothing to withdraw.
+    """
+    in_period = (F.col("broker_ts") >= F.lit(since)) & (F.col("broker_ts") < F.lit(until))
+    lake.write_wave(messages.where(in_period), f"{tables.root}/withdrawn_messages", wave)
+    readings = lake.read_current(spark, tables.readings, READINGS_SCHEMA)
+    clean = lake.read_current(spark, tables.clean, CLEAN_SCHEMA)
+
+    lost = clean.where(in_period)
+    next_copies = withdraw.next_copies(readings.where(~in_period), lost, sensors)
+    next_copies.write.mode("overwrite").parquet(f"{tables.root}/next_copies/wave={wave}")
+    next_copies = spark.read.schema(CLEAN_SCHEMA).parquet(f"{tables.root}/next_copies/wave={wave}")
+    remaining = clean.where(~in_period).unionByName(next_copies)
+
+    windows = keyed.current(spark, tables.windows, WINDOW_SCHEMA, WINDOW_KEYS, before_batch=wave)
+    withdraw.window_changes(windows, remaining, lost, next_copies).write.mode("overwrite").parquet(f"{tables.root}/window_changes/wave={wave}")
+    changes = spark.read.parquet(f"{tables.root}/window_changes/wave={wave}")
+    gone = F.col("change") == "removed"
+    keyed.merge_replace(spark, changes.where(~gone), tables.windows, WINDOW_SCHEMA, WINDOW_KEYS, wave, removed=changes.where(gone))
+
+    states = keyed.current(spark, tables.states, STATE_SCHEMA, ["sensor_id"], before_batch=wave)
+    touched = withdraw.sensors_to_review(states, lost.unionByName(next_copies))
+    touched.write.mode("overwrite").parquet(f"{tables.root}/reviewed_sensors/wave={wave}")
+    touched = spark.read.schema("sensor_id string").parquet(f"{tables.root}/reviewed_sensors/wave={wave}")
+    newest = sensor_state(remaining.join(touched, "sensor_id", "left_semi"))
+    silent = touched.join(newest, "sensor_id", "left_anti")
+    keyed.merge_replace(spark, newest, tables.states, STATE_SCHEMA, ["sensor_id"], wave, removed=silent)
+
+    corrections = [
+        (tables.clean, remaining, lost.unionByName(next_copies)),
+        (tables.readings, readings.where(~in_period), readings.where(in_period)),
+    ]
+    for table, after, moved in corrections:
+        dates = [r.event_date for r in moved.select("event_date").distinct().collect()]
+        if dates:
+            lake.commit_version(after.where(on_dates(dates)), table, ("event_date",), dates=dates)
+    return changes.select("machine_id", "window_start", "change", *WINDOW_COLUMNS[3:])
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str, since: dt.datetime = WITHDRAWN_FROM, until: dt.datetime = WITHDRAWN_UNTIL) -> DataFrame:
+    """Machine windows that change when the messages of a faulty delivery period are taken back."""
+    tables = ReadingTables(job_folder(spark, "withdraw_deliveries"))
+    lake.commit_version(batch.readings(spark, data_dir), tables.readings, ("event_date",))
+    store_layers(spark, data_dir, tables)
+    messages = read_input(spark, data_dir, "sensor_messages")
+    return withdraw_period(spark, messages, read_input(spark, data_dir, "sensors"), tables, since, until, 1)
+
+
 def publications(spark: SparkSession, name: str, sent: DataFrame, held: DataFrame, table: str, schema: StructType) -> DataFrame:
     """One row for each day that sent rows to a serving table: `version` (1, 2, ...), the day, and
     the rows inserted, updated and held back. The table's batches are numbered by day since 1970;

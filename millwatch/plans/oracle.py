@@ -15,12 +15,17 @@ def _read(name: str) -> str:
     return resources.files("millwatch.plans").joinpath("sql", name).read_text(encoding="utf-8")
 
 
+def layers() -> str:
+    """The shared layers alone, to put before another SELECT."""
+    return "WITH " + _read("layers.sql").strip()
+
+
 def layered_sql(name: str) -> str:
     """The full statement of one job: the shared layers, then its final SELECT."""
     body = _read(f"{name}.sql").strip()
     # A file that starts with a comma adds its own layers before its final SELECT.
     sep = "" if body.startswith(",") else "\n"
-    return "WITH " + _read("layers.sql").strip() + sep + body + "\n"
+    return layers() + sep + body + "\n"
 
 
 def available() -> list[str]:

@@ -1,9 +1,9 @@
 """Keyed tables kept current by micro-batch merges, without a transaction log.
 
 Each micro-batch writes only its changed rows into its own partition `batch_id=<n>`, with each
-row marked as an insert or an update. From time to time these change sets are folded into one
-base that holds each key once, in a folder of its own beside them; a single record switches
-readers to it. The current table is the base, with the rows that later change sets replace. So:
+row marked as an insert, an update or a delete. From time to time these change sets are folded
+into one base that holds each key once, in a folder of its own beside them; a single record
+switches readers to it. The current table is the base, with the rows that later change sets replace. So:
 
 * a write costs only what changed, and a read one scan of the base;
 * a replay of a batch that is stored already changes nothing, and a failed write leaves no
@@ -26,6 +26,7 @@ from millwatch.sinks import lake
 
 BATCH = "batch_id"
 OP = "_op"
+DELETE = "delete"
 WRITTEN_AT = "_written_at"
 # Partition that holds the empty file made when the table is created; it has no rows.
 CREATED_BATCH = -1
@@ -101,8 +102,9 @@ def current(
     """The table as of now (or as it stood before a batch): the newest row per key."""
     base, rows = _layers(spark, root, schema, before_batch)
     newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    top = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).select(*schema.fieldNames())
-    return top if base is None else upsert(base, top, keys)
+    top = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).select(*schema.fieldNames(), OP)
+    table = top if base is None else upsert(base.withColumn(OP, F.lit(None).cast("string")), top, keys)
+    return table.where(~F.col(OP).eqNullSafe(DELETE)).drop(OP)
 
 
 def fold(spark: SparkSession, root: str, schema: StructType, keys: list[str] | tuple[str, ...]) -> bool:
@@ -138,20 +140,29 @@ def merge_replace(
     keys: list[str] | tuple[str, ...],
     batch_id: int,
     span: str | None = None,
+    removed: DataFrame | None = None,
 ) -> None:
     """Upsert a batch whose rows replace matched rows whole (one row per key in the batch).
 
-    `span` names a time column among the keys: then only the stored rows between the batch's
-    first and last time are read. A batch that is stored already is left as it is.
+    The keys in `removed`, none of them in the batch, are deleted in the same write. `span` names a
+    time column among the keys: then only the stored rows between the batch's first and last time
+    are read. A batch that is stored already is left as it is.
     """
     if has_batch(spark, root, schema, batch_id):
         return
     base, rows = _layers(spark, root, schema, batch_id)
-    earlier = rows.select(*keys) if base is None else base.select(*keys).unionByName(rows.select(*keys))
+    earlier = rows.select(*keys, BATCH, OP)
+    if base is not None:
+        earlier = earlier.unionByName(base.select(*keys, F.lit(None).cast("long").alias(BATCH), F.lit(None).cast("string").alias(OP)))
     if span is not None:
         low, high = batch.agg(F.min(F.unix_micros(span)), F.max(F.unix_micros(span))).first()
         earlier = earlier.where(F.col(span).between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))))
-    marked = with_ops(batch.select(*schema.fieldNames()), earlier, keys)
+    # The newest mark of each key; rows of the base come before all others.
+    last = F.max_by(OP, F.coalesce(BATCH, F.lit(CREATED_BATCH - 1)))
+    present = earlier.groupBy(*keys).agg(last.alias(OP)).where(~F.col(OP).eqNullSafe(DELETE))
+    marked = with_ops(batch.select(*schema.fieldNames()), present, keys)
+    if removed is not None:
+        marked = marked.unionByName(removed.select(*keys, F.lit(DELETE).alias(OP)), allowMissingColumns=True)
     write_batch(marked, root, batch_id, F.col(OP))
 
 
