@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from millwatch.llm.tables import stored
 
 COMMON_WORDS = 1 << 16
+#: Languages with frequencies of their own. A text in any other one follows those of all text.
 LANGUAGES = 8
+#: Least probability that a text follows the frequencies of all training text, not of one of them.
+ANY_LANGUAGE = 0.05
 #: Weight of a language's own frequencies against those of all training text.
 OWN_WEIGHT = 0.95
 #: How many pieces the vocabulary's own scores count for beside those of the training words.
@@ -149,7 +152,8 @@ def score_texts(documents: DataFrame, model_file: str) -> DataFrame:
     from; other columns are ignored. Tokens are the text's words and one end. Returns
     `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
     `base_score` (word counts plus 0.1 each) and `score`. A null text is empty and scores its
-    end. Without training documents every text is spelt out from the vocabulary.
+    end. Without training documents every text is spelt out from the vocabulary. Repeated rows
+    count once in the result, but each time in training.
     """
     spark = documents.sparkSession
     vocabulary = SubwordLattice.load(model_file)
@@ -191,7 +195,10 @@ def score_texts(documents: DataFrame, model_file: str) -> DataFrame:
     # The last row is for words that aren't common: how much likelier they are in a language than in all text.
     own[-1] = (1 - own[:-1].sum(axis=0)) / max(1 - of_all.sum(), 1e-12)
     by_language = np.log10(np.maximum(OWN_WEIGHT * own + (1 - OWN_WEIGHT) * np.append(of_all, 1)[:, None], 1e-300))
-    share = np.log10([r["size"] / sum(x["size"] for x in sizes) for r in sizes] or [1.0])
+    by_language = np.column_stack([by_language, np.log10(np.maximum(np.append(of_all, 1), 1e-300))])
+    named = sum(r["size"] for r in sizes)
+    other = max(ANY_LANGUAGE, 1 - named / max(total, 1))
+    share = np.log10(np.maximum([*([(1 - other) * r["size"] / named for r in sizes] or [1 - other]), other], 1e-300))
     shared = spark.sparkContext.broadcast((ids, by_language, np.log10((n + 0.1) / size), share))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,11 +222,11 @@ def score_texts(documents: DataFrame, model_file: str) -> DataFrame:
                         rest = [w for w, r in zip(tokens, is_rare.tolist()) if r]
                         keys += rest
                         repeats.append(times[is_rare])
-                        owner.append(np.full(len(rest), doc if doc is not None else -1))
+                        owner += [doc] * len(rest)
                 columns = list(zip(*texts))
                 m = len(keys)
                 zero = np.zeros(m, np.int64)
-                tail = [np.concatenate(owner) if m else zero, keys, np.concatenate(repeats) if m else zero, zero, zero, zero.astype(float), zero.astype(float)]
+                tail = [owner, keys, np.concatenate(repeats) if m else zero, zero, zero, zero.astype(float), zero.astype(float)]
                 kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
                 for part in (columns, tail):
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(part, kinds)], names_out)
@@ -234,14 +241,18 @@ def score_texts(documents: DataFrame, model_file: str) -> DataFrame:
     table = words.select(
         F.xxhash64("word").alias("key"), (F.col("n") > 0).cast("long").alias("known"), F.log10((F.col("n") + 0.1) / size).alias("base"), likely.alias("log")
     )
+    # A repeated row brings all its parts again, so the sums are shared out among the repeats.
+    own_rows = F.count_if(F.col("times") == 0)
     scored = (
         parts.join(table, "key", "left")
         .groupBy("doc_id")
         .agg(
+            own_rows.alias("repeats"),
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.coalesce(F.col("times") * F.col("known"), F.lit(0))).alias("n_known"),
             F.sum(F.col("base_score") + F.coalesce(F.col("times") * F.col("base"), F.lit(0.0))).alias("base_score"),
             F.sum(F.col("score") + F.coalesce(F.col("times") * F.col("log"), F.lit(0.0))).alias("score"),
         )
     )
-    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
+    once_each = {c: (F.col(c) / F.col("repeats")).cast("long") for c in ("n_tokens", "n_known")} | {c: F.col(c) / F.col("repeats") for c in ("base_score", "score")}
+    return scored.withColumns(once_each).drop("repeats").withColumn("train_tokens", F.lit(total).cast("long"))

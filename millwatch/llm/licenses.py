@@ -23,12 +23,24 @@ BASE_NOTICES = {
 #: Further notices and their labels.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "redistribution and use in source and binary forms": "bsd",
+    "licensed under the apache license version 2": "apache-2",
     "gnu general public license version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "version 2 of the gnu general public license": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "version 3 of the gnu general public license": "gpl-3",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license version 2": "mpl-2",
+    "mozilla public license v 2": "mpl-2",
+    "eclipse public license": "epl",
+    "boost software license version 1": "bsl-1",
+    "sil open font license": "ofl",
     "creative commons attribution noncommercial": "cc-by-nc",
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
@@ -38,26 +50,50 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
-#: Labels of identifiers, matched by the start of the identifier, longest first.
+_LATER = r"(-only|-or-later|\+)?"
+#: Labels of the licence identifiers in common use, each by the pattern of the whole identifier.
 IDENTIFIERS = {
-    "mit": "mit", "apache-2": "apache-2", "bsd": "bsd", "isc": "isc", "gpl-2": "gpl-2", "gpl-3": "gpl-3",
-    "lgpl": "lgpl", "agpl": "agpl", "mpl-2": "mpl-2", "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa",
-    "cc-by-nd": "cc-by-nd", "cc-by": "cc-by", "cc0": "cc0", "unlicense": "public-domain",
+    r"mit(-0)?": "mit",
+    r"apache-2\.0": "apache-2",
+    r"0bsd|bsd-[1-4]-clause(-[a-z-]+)?": "bsd",
+    r"isc": "isc",
+    r"zlib": "zlib",
+    r"bsl-1\.0": "bsl-1",
+    rf"gpl-2\.0{_LATER}": "gpl-2",
+    rf"gpl-3\.0{_LATER}": "gpl-3",
+    rf"lgpl-(2\.0|2\.1|3\.0){_LATER}": "lgpl",
+    rf"agpl-[13]\.0{_LATER}": "agpl",
+    r"mpl-2\.0(-no-copyleft-exception)?": "mpl-2",
+    r"epl-[12]\.0": "epl",
+    r"ofl-1\.[01](-no-rfn|-rfn)?": "ofl",
+    r"cc-by-nc(-sa|-nd)?-[1-4]\.[05](-[a-z]+)?": "cc-by-nc",
+    r"cc-by-sa-[1-4]\.[05](-[a-z]+)?": "cc-by-sa",
+    r"cc-by-nd-[1-4]\.[05](-[a-z]+)?": "cc-by-nd",
+    r"cc-by-[1-4]\.[05](-[a-z]+)?": "cc-by",
+    r"cc0-1\.0": "cc0",
+    r"unlicense": "public-domain",
 }
 #: How freely a licence allows reuse, from 0 (not at all) to 1 (without conditions).
 FREEDOM = {
     "cc0": 1.0, "public-domain": 1.0, "mit": 0.9, "isc": 0.9, "bsd": 0.9, "apache-2": 0.9, "cc-by": 0.8,
-    "mpl-2": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl-2": 0.4, "gpl-3": 0.4, "agpl": 0.3, "cc-by-nd": 0.2,
+    "zlib": 0.9, "bsl-1": 0.9, "ofl": 0.7, "epl": 0.6, "mpl-2": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl-2": 0.4, "gpl-3": 0.4, "agpl": 0.3, "cc-by-nd": 0.2,
     "cc-by-nc": 0.1, "all-rights-reserved": 0.0,
 }
 UNKNOWN_FREEDOM = 0.2
 
 _TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+-]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
+_IDENTIFIERS = [(re.compile(pattern), label) for pattern, label in IDENTIFIERS.items()]
+
+
+def identifier_label(name: str) -> str | None:
+    """Label of a whole licence identifier in lower case; None if it isn't a known one."""
+    return next((label for pattern, label in _IDENTIFIERS if pattern.fullmatch(name)), None)
 
 
 def parse_expression(text: str) -> tuple[set[str], float] | None:
-    """Labels named by a licence expression, and its freedom; None if it isn't one.
+    """Labels named by a licence expression, and its freedom; None if it isn't one or names no
+    known licence, as prose behind a tag does. An unknown name beside known ones has no label.
 
     Reads the longest valid start of the line by the shunting-yard method. WITH binds tighter
     than AND, and AND tighter than OR. A choice (OR) is as free as its freest side, a sum
@@ -84,8 +120,8 @@ def parse_expression(text: str) -> tuple[set[str], float] | None:
             if token == ")" or token in _BINDS:
                 return None
             name = token.rstrip(".-")
-            label = next((IDENTIFIERS[x] for x in sorted(IDENTIFIERS, key=len, reverse=True) if name.startswith(x)), name)
-            output.append(({label}, FREEDOM.get(label, UNKNOWN_FREEDOM)))
+            label = identifier_label(name)
+            output.append(({label}, FREEDOM[label]) if label else (set(), UNKNOWN_FREEDOM))
             operand_next = False
         elif token in _BINDS:
             while waiting and waiting[-1] != "(" and _BINDS[waiting[-1]] >= _BINDS[token]:
@@ -102,7 +138,7 @@ def parse_expression(text: str) -> tuple[set[str], float] | None:
         return None
     while waiting:
         apply()
-    return output[0]
+    return output[0] if output[0][0] else None
 
 
 def scan_text(text: str | None, index: PhraseIndex) -> tuple:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.graph import components
@@ -281,12 +281,23 @@ def find_repeated_lines(documents: DataFrame, edits: int = 2, bytes_per_edit: in
     return found.select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), F.coalesce("repeated", none).alias("repeated"))
 
 
-def without_repeated_lines(documents: DataFrame, min_count: int = 2, **options: int) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, min_count: int = 2, min_alone: int = 0, **options: int) -> DataFrame:
     """The documents without the lines that `find_repeated_lines` finds, with all their columns.
-    A document that loses all its lines is left out; one without any to begin with stays."""
+
+    A repeated line of fewer than `min_alone` characters, such as a heading or a closing brace, goes
+    only beside another one that goes. A document whose lines are all repeated is left out; one
+    without any to begin with stays.
+    """
     found = find_repeated_lines(documents, min_count=min_count, **options).filter("n_repeated > 0")
     found = found.select(F.col("doc_id").alias("_id"), F.col("n_repeated").alias("_n"), (F.col("n_lines") == F.col("n_repeated")).alias("_all"), F.col("repeated").alias("_drop"))
     joined = documents.join(found, F.col("doc_id") == F.col("_id"), "left").filter("_all is null or not _all")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_drop", i.cast("long")))
+
+    def goes(i: Column) -> Column:
+        return F.array_contains("_drop", i.cast("long"))
+
+    def stays(line: Column, i: Column) -> Column:
+        return ~goes(i) | ((F.length(line) < min_alone) & ~goes(i - 1) & ~goes(i + 1))
+
+    kept = F.filter(F.split("text", "\n", -1), stays)
     text = F.when(F.col("_n").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.withColumn("text", text).select(documents.columns)

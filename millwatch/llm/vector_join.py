@@ -7,6 +7,8 @@ may reach the threshold are computed in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ from millwatch.llm.graph import components
 from millwatch.workspace import work_root
 
 ROWS_AT_ONCE = 128
+#: Pairs whose exact cosines are computed at once.
+PAIRS_AT_ONCE = 1 << 16
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -25,8 +29,9 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, scale, np.linalg.norm(unit - whole * scale[:, None], axis=1)
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all pairs of unit vectors with a cosine of at least `threshold`.
+def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of all pairs of unit vectors with a cosine of at least `threshold`, a bounded number
+    at a time, as near copies may make every pair of a tile a close one.
 
     With x = x' + e and y = y' + f, x' and y' being the rounded vectors, the cosine differs
     from x'y' by at most |x'||f| + |e||y|, and so by (1 + |e|)|f| + |e|.
@@ -37,17 +42,16 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[
     kind = np.float32 if left.shape[1] <= 1040 else np.float64
     a, b = a.astype(kind), b.astype(kind).T.copy()
     least = (threshold - a_error - (1 + a_error) * b_error.max(initial=0) - 1e-5) / a_scale
-    rows, columns = [], []
     for low in range(0, len(left), ROWS_AT_ONCE):
         part = slice(low, low + ROWS_AT_ONCE)
         product = a[part] @ b
         product *= b_scale.astype(kind)
         i, j = np.nonzero(product >= least[part, None].astype(kind))
         i += low
-        cosine = np.einsum("ij,ij->i", left[i], right[j])
-        rows.append(i[cosine >= threshold])
-        columns.append(j[cosine >= threshold])
-    return np.concatenate(rows), np.concatenate(columns)
+        for first in range(0, len(i), PAIRS_AT_ONCE):
+            some_i, some_j = i[first : first + PAIRS_AT_ONCE], j[first : first + PAIRS_AT_ONCE]
+            close = np.einsum("ij,ij->i", left[some_i], right[some_j]) >= threshold
+            yield some_i[close], some_j[close]
 
 
 def _smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -91,23 +95,25 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95, block_rows: int
         lists = table["embedding"].combine_chunks()
         width, flat = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
         start = np.cumsum(width) - width
-        links, pairs = np.zeros(len(ids), np.int64), []
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for w in np.unique(width):
             at = np.flatnonzero(width == w)
             unit = flat[start[at][:, None] + np.arange(w)]
             unit /= np.abs(unit).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             a, b = (np.arange(len(at)),) * 2 if same_block else (np.flatnonzero(is_low[at]), np.flatnonzero(~is_low[at]))
-            if len(a) and len(b):
-                i, j = close_pairs(unit[a], unit[b], threshold)
+            if not (len(a) and len(b)):
+                continue
+            for i, j in close_pairs(unit[a], unit[b], threshold):
                 i, j = at[a[i]], at[b[j]]
-                if same_block:  # each pair was found in both directions
+                if same_block:  # each pair is found in both directions
                     i, j = i[i < j], j[i < j]
-                pairs.append((i, j))
-        i, j = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
-        np.add.at(links, i, size[j])
-        np.add.at(links, j, size[i])
-        root, found = _smallest_linked(len(ids), i, j), links > 0
+                np.add.at(links, i, size[j])
+                np.add.at(links, j, size[i])
+                apart = root[i] != root[j]
+                if apart.any():
+                    root = _smallest_linked(len(ids), root[i[apart]], root[j[apart]])[root]
+        found = links > 0
         return pa.table({"class_id": ids[found], "links": links[found], "root": ids[root[found]]})
 
     found = dealt.groupBy("low", "high").applyInArrow(compare, "class_id long, links long, root long").checkpoint()

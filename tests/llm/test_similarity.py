@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -158,6 +159,14 @@ def test_pipeline_keeps_a_shared_passage_once(spark):
     assert left == {0: f"{own[0]}\n{shared}", 1: own[1]}
 
 
+def test_short_lines_go_only_with_their_passage(spark):
+    passage = "Contact\nwrite to the office by the old harbour, or call before noon"
+    texts = [f"Summary\n{'all about rivers ' * 4}\n{passage}", f"Summary\n{'all about snow ' * 4}\n{passage}"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = dict(map(tuple, line_dedup.without_repeated_lines(documents, min_alone=40).collect()))
+    assert left == {0: texts[0], 1: texts[1].removesuffix("\n" + passage)}
+
+
 def test_repeated_document_rows_count_once(spark):
     text = " ".join(map(str, range(40)))
     rows = [(1, text), (1, text), (2, text + " more"), (3, None), (3, None), (None, text)]
@@ -184,6 +193,17 @@ def test_vectors(spark):
     assert close.sum() > 100
 
 
+def test_a_tile_of_near_copies_takes_bounded_memory():
+    draw = np.random.default_rng(6)
+    unit = draw.normal(size=64) + draw.normal(scale=0.01, size=(4096, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    tracemalloc.start()
+    found = sum(len(i) for i, _ in vector_join.close_pairs(unit, unit, 0.95))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 4096**2 and peak < 150e6
+
+
 def test_prefilter_keeps_all_wanted_rows(spark):
     table = spark.range(20000).selectExpr("id", "cast(id as string) as word")
     wanted = spark.createDataFrame([(i,) for i in range(0, 20000, 40)] * 2, "id long")

@@ -99,6 +99,7 @@ def test_licences(spark):
         ("mit or gpl-3.0 and cc-by-nc-4.0", ({"mit", "gpl-3", "cc-by-nc"}, 0.9)),
         ("(mit or gpl-3.0) and cc-by-nc-4.0", ({"mit", "gpl-3", "cc-by-nc"}, 0.1)),
         ("gpl-2.0 with classpath-exception-2.0 or mit", ({"gpl-2", "mit"}, 0.9)),
+        ("see license file", None), ("mitre-1.0", None), ("mit or foo-1.0", ({"mit"}, 0.9)), ("gpl-2.0+ and zlib", ({"gpl-2", "zlib"}, 0.4)),
         ("(mit", None), ("or mit", None), ("mit and", None), ("", None),
     ],
 )
@@ -144,6 +145,19 @@ def test_likelihood(spark):
         assert -math.inf < found[i].score < 0
 
 
+def test_a_ninth_language_scores_like_the_others(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    # Made-up languages without common words; the last has the fewest texts.
+    rows = [(100 * lang + i, " ".join(f"w{lang}x{(i + k) % 20}" for k in range(60)), f"l{lang}", i == 0) for lang in range(9) for i in range(12 - (lang == 8))]
+    rows += [rows[0], (None, "rarely seen", "l0", True)]
+    found = lattice_score.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean"), vocabulary).collect()
+    by_id = {r.doc_id: r for r in found}
+    assert len(found) == len(by_id) == len(rows) - 1 and by_id[0].n_tokens == 61 and by_id[None].n_tokens == 3
+    # Texts of a small language have all frequencies at about a ninth, one digit a word less at most.
+    assert by_id[800].score > by_id[800].base_score - 2
+    assert by_id[800].score / 61 > by_id[0].score / 61 - 1
+
+
 def test_lattice_sums_all_cuts():
     pieces = {b" a": 0.2, b"b": 0.1, b" ab": 0.3, b" ": 0.1, b"a": 0.3}
     lattice = lattice_score.SubwordLattice({p: math.log(x) for p, x in pieces.items()})
