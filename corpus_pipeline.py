@@ -24,8 +24,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that occur more than once in the corpus out of all places but the first."""
-    return line_dedup.without_repeated_lines(docs)
+    """Take lines that occur more than once in the corpus out of all places but the first. Short
+    ones, such as headings, go only as part of a longer repeated passage."""
+    return line_dedup.without_repeated_lines(docs, min_alone=40)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
