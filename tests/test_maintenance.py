@@ -199,3 +199,16 @@ def test_each_message_is_stored_once_after_a_failure_between_the_tables(spark, s
     places = [r for t in stored for r in t.select("kafka_partition", "kafka_offset").collect()]
     assert len(places) == len(set(places)) == batch.messages_until(spark, data_dir("sf0.001")).count()
     assert all(t.count() > 0 for t in stored)
+
+
+def test_a_days_messages_are_spread_over_all_tasks(spark, scratch_dir):
+    """Stored by time, a day's messages lie in few of the table's files."""
+    messages = spark.read.parquet(f"{data_dir('sf0.001')}/sensor_messages.parquet")
+    messages.repartitionByRange(32, "broker_ts").write.parquet(f"{scratch_dir}/sensor_messages.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        day = batch.messages_until(spark, scratch_dir, before=dt.date(2026, 3, 4), since=dt.date(2026, 3, 3))
+        sizes = [r["count"] for r in day.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
