@@ -54,6 +54,14 @@ def test_compaction_keeps_rows_and_cuts_files(spark, scratch_dir):
         assert after[d] <= -(-n // 1000)
 
 
+def test_each_file_of_a_compaction_has_its_own_task(spark):
+    rows = spark.range(12_000).selectExpr("id", "if(id % 12 = 0, null, date_add(date'2026-03-01', int(id % 12))) as event_date")
+    laid_out = lake.rows_per_file_plan(rows, "event_date", 500)
+    tasks = laid_out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct(F.coalesce("event_date", F.lit("1970-01-01").cast("date"))).alias("dates")).collect()
+    assert len(tasks) == 24 and all(r.dates == 1 and r.n < 600 for r in tasks)
+    assert laid_out.columns == rows.columns and laid_out.exceptAll(rows).count() == 0 and laid_out.count() == 12_000
+
+
 def test_partitioned_by_event_date(spark, scratch_dir):
     root = os.path.join(scratch_dir, "clean")
     path = batch.write_clean_table(spark, data_dir("sf0.001"), root)
