@@ -66,6 +66,21 @@ def test_shingle_groups(spark):
     assert found == {i: (len(sets[i]), label[i]) for i in range(len(texts))}
 
 
+def test_far_copies_do_not_meet_their_whole_group(spark, monkeypatch):
+    """Most copies are just too far from each other, and many from all leaders of their min-hashes."""
+    draw, copies = random.Random(7), []
+    for i in range(300):
+        words = [f"w{at}" for at in range(400)]
+        for at in draw.sample(range(400), 5):
+            words[at] = f"x{i}-{at}"
+        copies.append((i, " ".join(words)))
+    compared, links = [], ngram_join._links
+    monkeypatch.setattr(ngram_join, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    found = ngram_join.group_similar(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(compared) < 40 * len(copies)
+
+
 def test_shingle_groups_of_many_near_copies(spark):
     """One group holds half of all texts; its members differ from each other."""
     draw = random.Random(3)
