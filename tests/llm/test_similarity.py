@@ -54,6 +54,15 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_complete_groups_take_no_pass(spark, monkeypatch):
+    """Nodes that are linked with the smallest of their group already are not linked anew."""
+    links = spark.createDataFrame([(node, node % 3) for node in range(3, 40)], "a long, b long")
+    kept, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda table, *rest: kept.append(1) or checkpoint(table, *rest))
+    assert {(r.node, r.component) for r in components(links).collect()} == {(node, node % 3) for node in range(40)}
+    assert len(kept) == 1
+
+
 def test_shingle_groups(spark):
     texts = [*varied_texts(1, 150), None, "", " \t\n", "Ünï cödé", "ünï cödé", "A b\x0bC", "a B c", "x " * 9000]
     rows = [(i, t, "kept aside", 0) for i, t in enumerate(texts)]
