dedup_without_expiry: search the history of ids once for each wave

Symptom: every wave of readings searched the filters of all earlier ids twice and deduplicated its own ids each time, so the cost of a wave grew twice as fast with the history.
Evidence: over 1.34 million messages in 6 days the job read 17.9 million rows and shuffled 494 MB; half of the filter scans and the sorts of ids belonged to a repeated lookup.
Fix: the few ids that may be stored already are cached until the wave is written. Their known size also lets the search of stored readings send them to the tasks instead of shuffling all stored ids. The lookup takes distinct ids rather than sorted copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1854 -> 1930 s, shuffle 5.44 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 8.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 7998 -> 5863 s, shuffle 32.78 -> 22.17 GB, spill 0.00 -> 0.00 GB, read 63.31 -> 49.29 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 419 -> 422 MB; with hot keys, at 1 GB of input CPU 2075 -> 1845 s, shuffle 5.44 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 8.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -46,9 +46,14 @@ def on_dates(dates: list) -> Column:
     return found | F.col("event_date").isNull() if None in dates else found
 
 
-def not_stored(arrivals: DataFrame, stored: DataFrame, filters: DataFrame) -> DataFrame:
-    """The arrivals (one row per event id) whose id is on no stored reading."""
-    suspects = maybe_stored(arrivals, filters)
+def not_stored(arrivals: DataFrame, stored: DataFrame, filters: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
+    """The arrivals (one row per event id) whose id is on no stored reading.
+
+    What `maybe_stored` finds for the arrivals is used twice, for the dates and for the ids. A
+    caller that can cache it until the result is written passes it as `suspects`.
+    """
+    if suspects is None:
+        suspects = maybe_stored(arrivals, filters)
     dates = [r.event_date for r in suspects.select("event_date").distinct().collect()]
     if not dates:
         return arrivals

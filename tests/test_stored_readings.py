@@ -55,6 +55,32 @@ def test_filters_miss_no_stored_id(spark):
     assert spark_rows(new) == spark_rows(ids.exceptAll(stored))
 
 
+def test_the_history_of_ids_is_searched_once_for_each_wave(spark, scratch_dir, monkeypatch):
+    t, table, written = dt.datetime(2024, 1, 1, 10), os.path.join(scratch_dir, "readings"), []
+
+    def wave(*ids, day=1):
+        """Made-up readings with the given ids; every third has no event date."""
+        rows = [(i, None if n % 3 == 2 else dt.date(2024, 1, day), 0, 100 * day + n, t + dt.timedelta(days=day, seconds=n)) for n, i in enumerate(ids)]
+        found = spark.createDataFrame(rows, "event_id string, event_date date, kafka_partition int, kafka_offset long, broker_ts timestamp")
+        return found.select(*[F.col(f.name) if f.name in found.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in READINGS_SCHEMA.fields])
+
+    def write(rows, path, *rest):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        written.append([leaves.apply(i).output().mkString(",") for i in range(leaves.size())])
+        lake_write(rows, path, *rest)
+
+    lake_write = lake.write_wave
+    monkeypatch.setattr(lake, "write_wave", write)
+    sink = pipeline.first_delivery_sink(spark, table)
+    sink(wave("a", "b", "c", None, "", "a", "b"), 0)
+    sink(wave("A", "c", "d", None, "", "d", "b ", "a", day=20), 1)
+    sink(wave(None, None, "a", day=21), 2)
+    found = lake.read_waves(spark, table, READINGS_SCHEMA).select("event_id", "kafka_offset")
+    assert spark_rows(found) == spark_rows(spark.createDataFrame([("a", 100), ("b", 101), ("c", 102), ("", 104), ("A", 2000), ("d", 2002), ("b ", 2006)], found.schema))
+    # Writing the new readings takes the ids found before; the filters are not read for it again.
+    assert len(written) == 6 and not any("bits" in leaf for leaves in written[::2] for leaf in leaves)
+
+
 def test_lost_readings_are_restored_once(spark, scratch_dir):
     readings = ingest.decode_messages(scenario.messages(spark)).persist()
     # A reading that moves the watermark on, so that those of the second wave come too late.
