@@ -30,13 +30,13 @@ def differing_windows(lost: DataFrame, gained: DataFrame) -> DataFrame:
     return sides[0].unionByName(sides[1]).groupBy(*WINDOW_KEYS, *content).agg(F.sum("sign").alias("net")).where("net <> 0").select(*WINDOW_KEYS).distinct()
 
 
-def window_changes(stored: DataFrame, remaining: DataFrame, lost: DataFrame, gained: DataFrame) -> DataFrame:
-    """Windows whose readings changed, computed again from the clean readings that remain.
+def window_changes(stored: DataFrame, remaining: DataFrame, keys: DataFrame) -> DataFrame:
+    """The windows with the given keys, whose readings changed, computed again from the clean readings
+    that remain.
 
     `change` is `removed` for a window without readings, whose values are then NULL, `added` for one
     that was not stored before, and else `changed`. Only the event dates of such windows are read.
     """
-    keys = differing_windows(lost, gained)
     first, last = utc_date("window_start"), utc_date(F.col("window_start") + F.expr("INTERVAL 1 MINUTE"))
     dates = [r.date for r in keys.select(F.explode(F.array(first, last)).alias("date")).distinct().collect()]
     rows = into_windows(remaining.where(on_dates(dates))).join(small_side(keys), list(WINDOW_KEYS), "left_semi")

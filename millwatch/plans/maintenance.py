@@ -261,6 +261,13 @@ WITHDRAWN_FROM = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
 WITHDRAWN_UNTIL = dt.datetime(2026, 3, 5, 18, tzinfo=dt.timezone.utc)
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows of a step, written once and read back, so that the steps after it don't repeat it. A
+    run that is repeated replaces them."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def withdraw_period(spark: SparkSession, messages: DataFrame, sensors: DataFrame, tables: ReadingTables, since: dt.datetime, until: dt.datetime, wave: int) -> DataFrame:
     """Take the messages that the broker stored from `since` until before `until` out of all tables;
     returns the machine windows that this changed.
@@ -274,23 +281,19 @@ def withdraw_period(spark: SparkSession, messages: DataFrame, sensors: DataFrame
     readings = lake.read_current(spark, tables.readings, READINGS_SCHEMA)
     clean = lake.read_current(spark, tables.clean, CLEAN_SCHEMA)
 
-    lost = clean.where(in_period)
-    next_copies = withdraw.next_copies(readings.where(~in_period), lost, sensors)
-    next_copies.write.mode("overwrite").parquet(f"{tables.root}/next_copies/wave={wave}")
-    next_copies = spark.read.schema(CLEAN_SCHEMA).parquet(f"{tables.root}/next_copies/wave={wave}")
+    lost = written(clean.where(in_period), f"{tables.root}/withdrawn_readings/wave={wave}")
+    next_copies = written(withdraw.next_copies(readings.where(~in_period), lost, sensors), f"{tables.root}/next_copies/wave={wave}")
     remaining = clean.where(~in_period).unionByName(next_copies)
 
     windows = keyed.current(spark, tables.windows, WINDOW_SCHEMA, WINDOW_KEYS, before_batch=wave)
-    withdraw.window_changes(windows, remaining, lost, next_copies).write.mode("overwrite").parquet(f"{tables.root}/window_changes/wave={wave}")
-    changes = spark.read.parquet(f"{tables.root}/window_changes/wave={wave}")
+    differing = written(withdraw.differing_windows(lost, next_copies), f"{tables.root}/differing_windows/wave={wave}")
+    changes = written(withdraw.window_changes(windows, remaining, differing), f"{tables.root}/window_changes/wave={wave}")
     gone = F.col("change") == "removed"
     keyed.merge_replace(spark, changes.where(~gone), tables.windows, WINDOW_SCHEMA, WINDOW_KEYS, wave, removed=changes.where(gone))
 
     states = keyed.current(spark, tables.states, STATE_SCHEMA, ["sensor_id"], before_batch=wave)
-    touched = withdraw.sensors_to_review(states, lost.unionByName(next_copies))
-    touched.write.mode("overwrite").parquet(f"{tables.root}/reviewed_sensors/wave={wave}")
-    touched = spark.read.schema("sensor_id string").parquet(f"{tables.root}/reviewed_sensors/wave={wave}")
-    newest = sensor_state(remaining.join(touched, "sensor_id", "left_semi"))
+    touched = written(withdraw.sensors_to_review(states, lost.unionByName(next_copies)), f"{tables.root}/reviewed_sensors/wave={wave}")
+    newest = written(sensor_state(remaining.join(touched, "sensor_id", "left_semi")), f"{tables.root}/newest_states/wave={wave}")
     silent = touched.join(newest, "sensor_id", "left_anti")
     keyed.merge_replace(spark, newest, tables.states, STATE_SCHEMA, ["sensor_id"], wave, removed=silent)
 

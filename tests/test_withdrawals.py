@@ -53,6 +53,35 @@ def test_withdrawn_messages_leave_no_trace(spark, scratch_dir, since, until, cha
     assert spark.read.parquet(f"{tables.root}/withdrawn_messages").where("wave = 1").count() == 5
 
 
+def test_stored_tables_are_searched_once_for_withdrawn_readings(spark, scratch_dir, monkeypatch):
+    messages, sensors = scenario.messages(spark), scenario.sensors(spark)
+    tables = maintenance.ReadingTables(scratch_dir)
+    # Made-up odd messages beside those of the scenario: one that can't be read, and two of one event without a machine.
+    odd = [(1, n, NOON - dt.timedelta(minutes=9 - n), text) for n, text in enumerate([None, '{"event_id": "x", "sensor_id": "s1"}', '{"event_id": "x", "sensor_id": "s1"}'])]
+    messages = messages.unionByName(spark.createDataFrame(odd, messages.schema)).persist()
+    readings = ingest.decode_messages(messages)
+    lake.commit_version(readings, tables.readings, ("event_date",))
+    lake.commit_version(clean_ops.clean_readings(readings, sensors), tables.clean, ("event_date",))
+    clean = lake.read_current(spark, tables.clean, CLEAN_SCHEMA)
+    keyed.write_batch(window_stats(clean), tables.windows, 0, "load")
+    keyed.write_batch(sensor_state(clean), tables.states, 0, "load")
+
+    scans, steps = {}, maintenance.written
+
+    def written(rows, path):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        files = [leaves.apply(i).relation().location().rootPaths().mkString(",") for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("LogicalRelation")]
+        scans[path.split("/")[-2]] = sum(f"{tables.clean}/v=" in f for f in files)
+        return steps(rows, path)
+
+    monkeypatch.setattr(maintenance, "written", written)
+    maintenance.withdraw_period(spark, messages, sensors, tables, NOON - HALF_DAY, NOON, 1)
+    assert scans == {"withdrawn_readings": 1, "next_copies": 0, "differing_windows": 0, "window_changes": 1, "reviewed_sensors": 0, "newest_states": 1}
+    kept = ingest.decode_messages(messages.where(F.col("broker_ts") >= F.lit(NOON)))
+    assert spark_rows(lake.read_current(spark, tables.readings, READINGS_SCHEMA)) == spark_rows(kept)
+    assert spark_rows(lake.read_current(spark, tables.clean, CLEAN_SCHEMA)) == spark_rows(clean_ops.clean_readings(kept, sensors))
+
+
 def test_deleted_keys_stay_deleted_after_folding_and_can_return(spark, scratch_dir):
     schema, root = "k string, v int", f"{scratch_dir}/table"
     first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
