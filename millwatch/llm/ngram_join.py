op5_ngram_join: drop shingles that can't be the first common one of two similar documents

Symptom: shuffled data grew faster than the documents, mostly in the steps that work out which documents meet at which shingle and compare them.
Evidence: event logs over 256,410 documents show 3,677,082 rows of shared shingles; they were regrouped several times, and 1,221,011 rows then carried bitmaps to the last comparison.
Fix: the first shingle that two similar sets share comes early in the smaller set. A shared shingle is now kept for a document only if it can be that first one with a partner in its size band. No similar pair is lost.
Effect: at 0.6 GB of input CPU 1113 -> 993 s, shuffle 3.24 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.92 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 176 -> 202 MB; at 6 GB of input CPU 16859 -> 12265 s, shuffle 46.58 -> 28.71 GB, spill 0.00 -> 0.00 GB, read 43.18 -> 40.35 GB, longest task 250 -> 265 s, peak JVM execution memory of a task 679 -> 445 MB; with hot keys, at 0.6 GB of input CPU 2798 -> 2981 s, shuffle 0.62 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.19 GB, longest task 321 -> 360 s, peak JVM execution memory of a task 134 -> 136 MB.

@@ -13,7 +13,7 @@ yet in one group are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,7 @@ def most_shared(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
 
 
 def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document with words: set size and key, min-hashes, bitmaps and its first shingles, which
+    """Per document with words: set size and key, min-hashes, bitmaps and its first shingles in order, which
     only the first of a task's copies carries."""
     levels = documents.sparkSession.sparkContext.broadcast(frequency_levels(documents, width))
     seeds = mix(np.arange(1, LEADERS + 1, dtype=np.uint64))
@@ -113,7 +113,7 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
                     first = n + (-percent * n // 100) + 1 if key not in signed else 0
                     signed.add(key)
                     order = ranks[low:high][at]
-                    prefix = np.partition(order, first - 1)[:first] if 0 < first < n else order[:first]
+                    prefix = np.sort(order)[:first] if first else order[:0]
                     leaders = [int(mix(members ^ s).min().astype(np.int64)) for s in seeds]
                     wide = marks(members, WIDE_MARKS) if n >= LARGE_SET else None
                     rows.append((batch.column(0)[texts.first + i].as_py(), n, key, leaders, bitmap(members), marks(members, MARKS), wide, prefix.astype(np.int64)))
@@ -126,24 +126,38 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by shingle and key, those whose shingle has more than one key. The last
-    row of a batch waits for the next batch."""
-    held, held_shared = np.zeros((2, 0), np.int64), False
-    for batch in batches:
-        rows = np.concatenate([held, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
-        if not rows.shape[1]:
-            continue
-        new = np.ones(rows.shape[1], bool)
-        new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
-        rows = rows[:, new]
-        same = rows[0, 1:] == rows[0, :-1]
-        shared = np.r_[held_shared, same] | np.r_[same, False]
-        held, held_shared = rows[:, -1:], bool(shared[-1])
-        out = rows[:, :-1][:, shared[:-1]]
-        yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], ["shingle", "key"])
-    if held_shared:
-        yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["shingle", "key"])
+def _first_shared(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the rows whose shingle may be the first that their set shares with a similar one.
+
+    Two similar sets share even more of the smaller one than of the larger, so their first common
+    shingle is an `early` one of the smaller set. Rows come by shingle, size (`n`) and key. One stays if
+    an early row comes before it, or it is early itself and another comes after it, within the size band.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row of a batch waits for the next batch, behind the latest early row before it.
+        held, done, waits = np.zeros((4, 0), np.int64), 0, False
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], axis=1).astype(np.int64)
+            if not rows.shape[1]:
+                continue
+            new = np.ones(rows.shape[1], bool)
+            new[1:] = (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)
+            rows = rows[:, new]
+            shingle, n, key, early = rows
+            place = np.arange(len(key))
+            before = np.r_[-1, np.maximum.accumulate(np.where(early == 1, place, -1))[:-1]]
+            kept = (before >= 0) & (shingle[before] == shingle) & (100 * n[before] >= percent * n)
+            kept[:-1] |= (early[:-1] == 1) & (shingle[:-1] == shingle[1:]) & (100 * n[:-1] >= percent * n[1:])
+            chosen = np.flatnonzero(kept[:-1])
+            chosen = chosen[chosen >= done]
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[chosen]), pa.array(key[chosen])], ["shingle", "key"])
+            behind = [before[-1]] if before[-1] >= 0 else []
+            held, done, waits = rows[:, [*behind, -1]], len(behind), bool(kept[-1])
+        if waits:
+            yield pa.RecordBatch.from_arrays([pa.array(held[0, -1:]), pa.array(held[2, -1:])], ["shingle", "key"])
+
+    return keep
 
 
 def _may_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -266,8 +280,10 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     documents = documents.filter("doc_id is not null")
     signed = stored(_signatures(documents, width, percent), "shingle-sets")
     nodes = stored(signed.groupBy("key", "n").agg(F.min("doc_id").alias("node")), "shingle-nodes")
-    met = signed.select(F.explode("prefix").alias("shingle"), "key").repartition("shingle").sortWithinPartitions("shingle", "key")
-    met = stored(met.mapInArrow(_shared_only, "shingle long, key long"), "shared-shingles")
+    early = F.expr(f"{100 + percent} * place <= {100 - percent} * n").alias("early")
+    first = signed.select(F.posexplode("prefix").alias("place", "shingle"), "n", "key").select("shingle", "n", "key", early)
+    met = first.repartition("shingle").sortWithinPartitions("shingle", "n", "key")
+    met = stored(met.mapInArrow(_first_shared(percent), "shingle long, key long"), "shared-shingles")
     met_nodes = nodes.join(met.select("key").distinct(), "key", "left_semi")
     # Only documents that met another one are looked at again.
     known = stored(

@@ -6,6 +6,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -104,6 +105,28 @@ def test_shingle_groups_of_many_near_copies(spark):
     assert sorted(r.component_id for r in found) == [0] * 120 + list(range(120, 240))
 
 
+@pytest.mark.parametrize("step", [1, 7, 10**6])
+def test_only_shingles_that_may_be_the_first_common_one_are_kept(step):
+    """Made-up sets of numbers, the rarest first, some of them copies of others with a few members changed."""
+    draw, sets = random.Random(11), []
+    for _ in range(150):
+        new = set(draw.choice(sets)) if sets and draw.random() < 0.7 else set(draw.sample(range(400), draw.choice([1, 2, 9, 40, 60])))
+        sets.append((new - set(draw.sample(sorted(new), min(len(new) - 1, draw.randint(0, 3))))) | set(draw.sample(range(400), draw.randint(0, 3))))
+    rows = []
+    for key, members in enumerate(sets):
+        n = len(members)
+        first = sorted(members)[: n - -(-80 * n // 100) + 1]
+        rows += [(shingle, n, key, 180 * place <= 20 * n) for place, shingle in enumerate(first)] * draw.choice([1, 2])
+    rows.sort()
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + step])], ["shingle", "n", "key", "early"]) for i in range(0, len(rows), step)]
+    found = [r for b in ngram_join._first_shared(80)(iter(batches)) for r in zip(*(c.to_pylist() for c in b.columns))]
+    similar = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(similar) > 50 and all({(min(sets[a] & sets[b]), a), (min(sets[a] & sets[b]), b)} <= set(found) for a, b in similar)
+    at = {shingle: {r[2] for r in rows if r[0] == shingle} for shingle, *_ in rows}
+    shared = {(shingle, key) for shingle, keys in at.items() if len(keys) > 1 for key in keys}
+    assert set(found) < shared and len(found) == len(set(found)) < 0.8 * len(shared)
+
+
 def test_bitmaps_never_understate_the_overlap():
     draw = np.random.default_rng(2)
     for n in (1, 60, 64, 65, 700):
